@@ -2,60 +2,100 @@
 conformance to the declared schema, field fill rates, and per-datatype
 uniform samples.
 
-The walk parses each payload once into a variant and expands it one nesting
-level per pass (objects into keyed members, arrays into their elements at
-the same path). Each level is checkpointed, so work and plan size grow
-linearly with depth, and every level is spread over all rows of all
-payloads; no document or datatype is gathered into one task.
+The walk visits every value of every payload in one pass over the
+partitions (objects into keyed members, arrays into their elements at the
+same path); the per-path results are then built-in aggregations. No
+document or datatype is gathered into one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spoolkeeper.functions.jsontext import json_kind, json_scalar_type
-from spoolkeeper.operators.common import bounded_broadcast, materialize
+from spoolkeeper.operators.common import bounded_broadcast
 from spoolkeeper.operators.validate import checked_files
 from spoolkeeper.sources.archive import object_parts, read_data_bundles
 
-MAX_DEPTH = 64
+VALUE_SCHEMA = "path string, kind string, stype string, mixed boolean"
+
+
+def _walk_one(doc: str):
+    """(path, kind, scalar type, mixed) for every value below the root of ``doc``.
+
+    Integers and numbers with a fraction or exponent are told apart by the
+    parser hooks, so 1 is INTEGER and 1.0 is FLOAT, as written."""
+    import json
+
+    class _Int(int):
+        pass
+
+    class _Float(float):
+        pass
+
+    try:
+        root = json.loads(doc, parse_int=_Int, parse_float=_Float, parse_constant=lambda c: None)
+    except ValueError:
+        return
+    stack = [("", root, True)]
+    while stack:
+        path, v, is_root = stack.pop()
+        if isinstance(v, dict):
+            if not is_root:
+                yield path, "object", "RECORD", False
+            for k, child in v.items():
+                stack.append((k if path == "" else f"{path}.{k}", child, False))
+        elif isinstance(v, list):
+            kinds = {_kind(e) for e in v if e is not None}
+            if not is_root:
+                yield path, "array", None, len(kinds) > 1
+            for e in v:
+                stack.append((path, e, False))
+        elif not is_root:
+            k = _kind(v)
+            yield path, k, _STYPE.get(type(v).__name__) if k != "null" else None, False
+
+
+def _kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+_STYPE = {"_Int": "INTEGER", "_Float": "FLOAT", "str": "STRING", "bool": "BOOLEAN"}
 
 
 def walk_paths(docs: DataFrame, key: list[str], json_col: str) -> DataFrame:
-    """Every value below the root of each document: key, path, kind, v.
-
-    Rows for array elements carry the array's own path. The root is not
-    returned."""
-    level = docs.select(*key, F.lit("").alias("path"), F.try_parse_json(json_col).alias("v"))
-    out = []
-    for _ in range(MAX_DEPTH):
-        kind = F.schema_of_variant("v")
-        members = level.filter(kind.startswith("OBJECT")).select(
-            *key,
-            "path",
-            F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("k", "child"),
-        ).select(
-            *key,
-            F.when(F.col("path") == "", F.col("k")).otherwise(F.concat_ws(".", "path", "k")).alias("path"),
-            F.col("child").alias("v"),
-        )
-        elems = level.filter(kind.startswith("ARRAY")).select(
-            *key, "path", F.explode(F.try_variant_get("v", "$", "array<variant>")).alias("v")
-        )
-        nxt = materialize(members.unionByName(elems).withColumn("kind", json_kind(F.col("v"))))
-        if nxt.isEmpty():
-            break
-        out.append(nxt)
-        level = nxt.filter(F.col("kind").isin("object", "array")).drop("kind")
-    if not out:
-        return docs.select(*key).limit(0).select(
-            *key, F.lit(None).cast("string").alias("path"), F.lit(None).cast("variant").alias("v"),
-            F.lit(None).cast("string").alias("kind"),
-        )
-    return reduce(DataFrame.unionByName, out)
+    """Every value below the root of each JSON document, in one pass.
+
+    Output: key, path, kind (object, array, string, number, boolean, null),
+    stype (RECORD, INTEGER, FLOAT, STRING, BOOLEAN or null) and mixed (an
+    array whose non-null elements have different kinds). Array elements carry
+    the array's own path. Documents stream through the Python workers one
+    batch at a time; Spark has no recursive explode of arbitrary depth."""
+    import pandas as pd
+
+    key_types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
+    schema = ", ".join(f"{k} {key_types[k]}" for k in key) + ", " + VALUE_SCHEMA
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            keys = pdf[key].itertuples(index=False, name=None)
+            for kv, doc in zip(keys, pdf[json_col]):
+                if doc is None:
+                    continue
+                for row in _walk_one(doc):
+                    out.append(kv + row)
+            yield pd.DataFrame(out, columns=key + ["path", "kind", "stype", "mixed"])
+
+    return docs.select(*key, json_col).mapInPandas(run, schema)
 
 
 def accepted_payloads(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -75,7 +115,7 @@ def infer_schemas(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     key = ["experiment", "datatype", "node", "file"]
     vals = walk_paths(docs.withColumnRenamed("path", "file"), key, "payload")
-    typed = vals.withColumn("t", json_scalar_type(F.col("v")))
+    typed = vals.withColumn("t", F.col("stype"))
     g = typed.groupBy("experiment", "datatype", F.col("path").alias("field_path")).agg(
         F.array_sort(F.collect_set("t")).alias("types"),
         F.max((F.col("kind") == "array").cast("int")).alias("_rep"),
@@ -125,12 +165,7 @@ def check_conformance(objects: DataFrame, flat: DataFrame) -> DataFrame:
     )
     key = ["data_object", "ordinal", "experiment", "datatype"]
     vals = walk_paths(lines.filter(is_obj), key, "raw_json")
-    kinds = F.array_distinct(
-        F.filter(
-            F.transform(F.try_variant_get("v", "$", "array<variant>"), lambda e: json_kind(e)), lambda k: k != "null"
-        )
-    )
-    mixed = vals.filter((F.col("kind") == "array") & (F.size(kinds) > 1)).select(
+    mixed = vals.filter(F.col("mixed")).select(
         "data_object", "ordinal", F.lit("mixed_array").alias("issue"), F.col("path").alias("field_path")
     )
     undeclared = (

@@ -95,6 +95,7 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
     aliasing), mode (as written, NULLABLE when absent), description, is_bad.
     Children of invalid definitions are not visited.
     """
+    levels = _max_array_depth(docs)
     v = F.try_parse_json("doc")
     level = docs.select(
         *key,
@@ -103,7 +104,7 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
         F.posexplode(F.try_variant_get(v, "$", "array<variant>")).alias("pos", "e"),
     )
     out = []
-    for _ in range(MAX_DEPTH):
+    for _ in range(max(levels, 1)):
         e = F.col("e")
         is_obj = F.schema_of_variant(e).startswith("OBJECT")
         name = F.when(is_obj, _str_member(e, "name", "Name"))
@@ -133,18 +134,34 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
         )
         rows = materialize(rows)
         out.append(rows.drop("_kids"))
-        nxt = rows.filter(F.col("_kids").isNotNull()).select(
+        level = rows.filter(F.col("_kids").isNotNull()).select(
             *key,
             F.col("field_path").alias("parent_path"),
             (F.col("depth") + 1).alias("depth"),
             F.posexplode(F.try_variant_get(F.col("_kids"), "$", "array<variant>")).alias("pos", "e"),
         )
-        if nxt.isEmpty():
-            break
-        level = nxt
     return materialize(reduce(DataFrame.unionByName, out))
 
 
+def _max_array_depth(docs: DataFrame) -> int:
+    """Upper bound on RECORD nesting: the deepest '[' nesting of any document.
+
+    Each nesting level of field definitions opens one JSON array, so this
+    bounds the number of walk passes (text inside strings can only raise
+    it). Schema registries are small, so one pass over their text is cheap."""
+    chars = F.split(F.regexp_replace(F.col("doc"), r"[^\[\]]", ""), "")
+    depth = F.aggregate(
+        chars,
+        F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),
+        lambda acc, c: F.struct(
+            (acc["cur"] + F.when(c == "[", 1).when(c == "]", -1).otherwise(0)).alias("cur"),
+            F.greatest(acc["best"], acc["cur"] + F.when(c == "[", 1).otherwise(0)).alias("best"),
+        ),
+    )["best"]
+    got = docs.select(F.max(depth).alias("d")).first()["d"]
+    return min(int(got or 0), MAX_DEPTH)
+
+
 def _doc_error(doc: Column) -> Column:
     v = F.try_parse_json(doc)
     return (
@@ -154,10 +171,13 @@ def _doc_error(doc: Column) -> Column:
     )
 
 
-def validate_schemas(loaded: DataFrame) -> DataFrame:
-    """Presence, JSON-array shape and field definitions of each chosen producer schema."""
+def validate_schemas(loaded: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+    """Presence, JSON-array shape and field definitions of each chosen producer schema.
+
+    ``fields`` may hold the already flattened producer schemas."""
     base = loaded.select(*PAIR, F.col("local_doc").alias("doc")).withColumn("_err", _doc_error(F.col("doc")))
-    fields = flatten_documents(base.filter(F.col("_err").isNull()), PAIR)
+    if fields is None:
+        fields = flatten_documents(base.filter(F.col("_err").isNull()), PAIR)
     stats = fields.groupBy(*PAIR).agg(F.count("*").alias("_n"), F.max(F.col("is_bad").cast("int")).alias("_bad"))
     j = base.join(stats, PAIR, "left")
     error = F.coalesce(F.col("_err"), F.when(F.col("_bad") == 1, F.lit("bad_field")))
@@ -219,12 +239,17 @@ def _assemble(fields: DataFrame, key: list[str]) -> DataFrame:
     return children.filter(F.col("parent_path").isNull()).select(*key, F.col("_kids").alias("fields_json"))
 
 
-def compose_table_schemas(loaded: DataFrame) -> DataFrame:
+def compose_table_schemas(
+    loaded: DataFrame, validated: DataFrame | None = None, fields: DataFrame | None = None
+) -> DataFrame:
     """Table schema document (standard columns plus raw) of each valid producer schema."""
-    valid = validate_schemas(loaded).filter("valid").select(*PAIR, "n_fields")
-    docs = loaded.join(valid, PAIR, "left_semi").select(*PAIR, F.col("local_doc").alias("doc"))
-    fields = flatten_documents(docs, PAIR)
-    assembled = _assemble(fields, PAIR)
+    if validated is None:
+        validated = validate_schemas(loaded, fields)
+    valid = validated.filter("valid").select(*PAIR, "n_fields")
+    if fields is None:
+        docs = loaded.join(valid, PAIR, "left_semi").select(*PAIR, F.col("local_doc").alias("doc"))
+        fields = flatten_documents(docs, PAIR)
+    assembled = _assemble(fields.join(valid, PAIR, "left_semi"), PAIR)
     j = valid.join(assembled, PAIR, "left")
     raw = F.concat(
         F.lit('{"name":"raw","type":"RECORD","mode":"NULLABLE","fields":'),
@@ -241,29 +266,69 @@ def compose_table_schemas(loaded: DataFrame) -> DataFrame:
 FLAT_COLUMNS = ["experiment", "datatype", "side", "field_path", "depth", "position", "type", "mode", "description"]
 
 
+# Flattened rows of the standard columns: (field_path, depth, position, type, mode).
+STANDARD_ROWS = [
+    ("date", 1, 1, "DATE", "REQUIRED"),
+    ("archiver", 1, 2, "RECORD", "REQUIRED"),
+    ("archiver.Version", 2, 1, "STRING", "REQUIRED"),
+    ("archiver.GitCommit", 2, 2, "STRING", "REQUIRED"),
+    ("archiver.ArchiveURL", 2, 3, "STRING", "REQUIRED"),
+    ("archiver.Filename", 2, 4, "STRING", "REQUIRED"),
+    ("raw", 1, 3, "RECORD", "NULLABLE"),
+]
+
+
 class SchemaState:
-    """Loaded, validated, composed and flattened schemas of one registry."""
+    """Loaded, validated, composed and flattened schemas of one registry.
+
+    Producer and published documents are walked together, once."""
 
     def __init__(self, datatype_schemas: DataFrame, published_schemas: DataFrame, bucket: str = DEFAULT_BUCKET, root: str = DEFAULT_ROOT):
         self.root = root
         self.loaded = load_schemas(datatype_schemas, published_schemas, bucket, root)
-        self.validated = validate_schemas(self.loaded)
-        self.composed = compose_table_schemas(self.loaded)
-        local_docs = self.composed.select(*PAIR, F.lit("local").alias("side"), F.col("table_schema").alias("doc"))
+        local = self.loaded.select(*PAIR, F.lit("local").alias("side"), F.col("local_doc").alias("doc"))
         pub = self.loaded.filter(F.col("published_found")).select(
             *PAIR, F.lit("published").alias("side"), F.col("published_doc").alias("doc")
         )
-        pub_ok = pub.filter(_doc_error(F.col("doc")).isNull())
-        self._flat_all = flatten_documents(local_docs.unionByName(pub_ok), PAIR + ["side"])
-        bad_pub = self._flat_all.filter(F.col("side") == "published").groupBy(*PAIR).agg(
+        docs = local.unionByName(pub).filter(_doc_error(F.col("doc")).isNull())
+        walked = flatten_documents(docs, PAIR + ["side"])
+        local_fields = walked.filter(F.col("side") == "local").drop("side")
+        self.validated = validate_schemas(self.loaded, local_fields)
+        self.composed = compose_table_schemas(self.loaded, self.validated, local_fields)
+        valid = self.validated.filter("valid").select(*PAIR)
+        std = F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(p).alias("field_path"), F.lit(d).alias("depth"), F.lit(n).alias("position"),
+                        F.lit(t).alias("type"), F.lit(m).alias("mode"),
+                    )
+                    for p, d, n, t, m in STANDARD_ROWS
+                ]
+            )
+        )
+        local_flat = valid.select(*PAIR, std.alias("_s")).select(*PAIR, "_s.*").unionByName(
+            local_fields.join(valid, PAIR, "left_semi").select(
+                *PAIR,
+                F.concat(F.lit("raw."), F.col("field_path")).alias("field_path"),
+                (F.col("depth") + 1).alias("depth"),
+                "position",
+                "type",
+                "mode",
+            ),
+            allowMissingColumns=True,
+        )
+        local_flat = local_flat.withColumn("side", F.lit("local")).withColumn(
+            "description", F.col("description") if "description" in local_flat.columns else F.lit(None).cast("string")
+        )
+        pub_fields = walked.filter(F.col("side") == "published")
+        bad_pub = pub_fields.groupBy(*PAIR).agg(
             F.max(F.col("is_bad").cast("int")).alias("_bad"), F.count("*").alias("_n")
         )
         # A published side counts only when it is a non-empty array of valid definitions.
         self.published_ok = bad_pub.filter((F.col("_bad") == 0) & (F.col("_n") > 0)).select(*PAIR)
-        flat = self._flat_all.filter(F.col("side") == "local").unionByName(
-            self._flat_all.filter(F.col("side") == "published").join(self.published_ok, PAIR, "left_semi")
-        )
-        self.flat = flat.select(*FLAT_COLUMNS)
+        pub_flat = pub_fields.join(self.published_ok, PAIR, "left_semi")
+        self.flat = local_flat.select(*FLAT_COLUMNS).unionByName(pub_flat.select(*FLAT_COLUMNS))
 
     def diff(self) -> DataFrame:
         both = (
