@@ -213,3 +213,37 @@ def repair_missing_index(objects: DataFrame) -> DataFrame:
         F.col("line_bytes").alias("Size"),
         time_added.alias("TimeAdded"),
     )
+
+
+# Reference SQL (DuckDB) for partner names and unpaired objects; the tests compare them.
+SIBLING_PATHS_SQL = r"""
+WITH o AS (SELECT DISTINCT bucket, name FROM archive_objects),
+s AS (
+  SELECT bucket, name, string_split(name, '/') AS segs,
+    CASE WHEN suffix(name, '-data.jsonl.gz') THEN 'data' WHEN suffix(name, '-index1.jsonl.gz') THEN 'index'
+         ELSE 'other' END AS kind,
+    nullif(regexp_extract(regexp_extract(name, '([^/]*)$', 1), '^.{23}-([^-]*)-', 1), '') AS idt
+  FROM o
+),
+p AS (
+  SELECT bucket, name, kind,
+    CASE WHEN len(segs) < 5 THEN NULL
+         WHEN kind = 'data' THEN regexp_replace(array_to_string(list_concat(segs[1:len(segs) - 5], ['index1'],
+              segs[len(segs) - 3:]), '/'), '-data\.jsonl\.gz$', '-index1.jsonl.gz')
+         WHEN kind = 'index' AND idt IS NOT NULL THEN regexp_replace(array_to_string(list_concat(segs[1:len(segs) - 5],
+              [idt], segs[len(segs) - 3:]), '/'), '-index1\.jsonl\.gz$', '-data.jsonl.gz')
+    END AS partner
+  FROM s
+)
+SELECT p.bucket, p.name, p.kind, p.partner,
+  EXISTS (SELECT 1 FROM o WHERE o.bucket = p.bucket AND o.name = p.partner) AS partner_exists
+FROM p
+"""
+
+AUDIT_PAIRS_SQL = (
+    "WITH sp AS (" + SIBLING_PATHS_SQL + ")\n"
+    "SELECT CASE WHEN kind = 'data' THEN 'no_index' ELSE 'no_data' END AS kind,\n"
+    "  CASE WHEN kind = 'data' THEN name ELSE partner END AS data_object,\n"
+    "  CASE WHEN kind = 'data' THEN partner ELSE name END AS index_object\n"
+    "FROM sp WHERE kind <> 'other' AND NOT partner_exists"
+)

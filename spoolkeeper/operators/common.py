@@ -22,18 +22,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Cut the lineage of ``df`` by writing it as a table in the shared work folder.
+
+    Used by iterative walks whose plans would otherwise grow with every
+    pass. One job writes the rows; readers then start from the files, which
+    survive the loss of any executor."""
+    import uuid
 
-    Used by iterative walks whose plans would otherwise grow with every pass.
-    """
     from spoolkeeper.session import work_root
 
-    spark = df.sparkSession
-    work_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None) or work_root(spark) + "/checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = f"{work_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def first_by_order(df: DataFrame, keys: list[str], order: list) -> DataFrame:

@@ -133,3 +133,37 @@ def attach_feed(files: DataFrame, feeds: DataFrame, path_col: str = "clean_path"
         *[c for c in files.columns],
         *[F.col("_feed")[c].alias(c) for c in FEED_FIELDS if c not in files.columns],
     )
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what
+# resolve_layout and parse_node_names return; the tests compare both.
+RESOLVE_LAYOUT_SQL = r"""
+WITH f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY node, experiment, datatype ORDER BY feed_id) AS rn FROM feeds
+  ) WHERE rn = 1
+), g AS (
+  SELECT *, coalesce(organization, '') AS org, contains(data_root, 'autoload/v1') AS v1 FROM f
+)
+SELECT node, experiment, datatype, org,
+  spool_root || '/' || experiment || '/' || datatype AS spool_dir,
+  data_root || '/' || CASE WHEN org <> '' THEN org || '/' ELSE '' END || experiment || '/' || datatype AS data_prefix,
+  data_root || '/' || CASE WHEN org <> '' THEN org || '/' ELSE '' END || experiment || '/index1' AS index_prefix,
+  data_root || '/tables/' || experiment || '/' || datatype || '.table.json' AS schema_object,
+  CASE WHEN v1 AND org <> '' THEN 'org_forbidden'
+       WHEN NOT v1 AND org = '' THEN 'org_required'
+       WHEN NOT v1 AND NOT regexp_full_match(org, '[a-z0-9]+') THEN 'org_invalid' END AS error
+FROM g
+"""
+
+PARSE_NODE_NAMES_SQL = r"""
+WITH n AS (SELECT DISTINCT node FROM feeds), p AS (
+  SELECT node,
+    coalesce(nullif(regexp_extract(node, '^([a-z]+[0-9]+)\.([a-z]{3}[0-9]{2})\.[a-z0-9-]+(?:\.[a-z0-9-]+)+$', 1), ''),
+             nullif(regexp_extract(node, '^(?:[a-z]+-)?([a-z]+[0-9]+)-([a-z]{3}[0-9]{2})\.[a-z0-9-]+\.[a-z0-9-]+(?:\.[a-z0-9-]+)+$', 1), '')) AS machine,
+    coalesce(nullif(regexp_extract(node, '^([a-z]+[0-9]+)\.([a-z]{3}[0-9]{2})\.[a-z0-9-]+(?:\.[a-z0-9-]+)+$', 2), ''),
+             nullif(regexp_extract(node, '^(?:[a-z]+-)?([a-z]+[0-9]+)-([a-z]{3}[0-9]{2})\.[a-z0-9-]+\.[a-z0-9-]+(?:\.[a-z0-9-]+)+$', 2), '')) AS site
+  FROM n
+)
+SELECT node, machine, site, machine IS NOT NULL AS valid FROM p
+"""

@@ -107,31 +107,46 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
     for _ in range(max(levels, 1)):
         e = F.col("e")
         is_obj = F.schema_of_variant(e).startswith("OBJECT")
-        name = F.when(is_obj, _str_member(e, "name", "Name"))
-        type_name = _type_name(F.when(is_obj, _str_member(e, "type", "Type")))
-        kids = _children(e)
-        kids_ok = F.schema_of_variant(kids).startswith("ARRAY")
+        # Members are read once into plain columns; the rules below refer to them.
+        members = level.select(
+            *key,
+            "parent_path",
+            "depth",
+            (F.col("pos") + 1).alias("position"),
+            is_obj.alias("_obj"),
+            _str_member(e, "name", "Name").alias("name"),
+            _str_member(e, "type", "Type").alias("_type_raw"),
+            _str_member(e, "mode").alias("_mode"),
+            _str_member(e, "description").alias("description"),
+            _children(e).alias("_kids_any"),
+        ).withColumn("_kinds", F.schema_of_variant("_kids_any"))
+        type_name = _type_name(F.col("_type_raw"))
+        members = members.withColumn("type", type_name)
         bad = (
-            ~is_obj
-            | name.isNull()
-            | type_name.isNull()
-            | ~type_name.isin(*ALLOWED_TYPES)
-            | ((type_name == "RECORD") & ~F.coalesce(kids_ok, F.lit(False)))
+            ~F.col("_obj")
+            | F.col("name").isNull()
+            | F.col("type").isNull()
+            | ~F.col("type").isin(*ALLOWED_TYPES)
+            | ((F.col("type") == "RECORD") & ~F.coalesce(F.col("_kinds").startswith("ARRAY"), F.lit(False)))
         )
-        path = F.when(F.col("parent_path").isNull(), name).otherwise(F.concat_ws(".", "parent_path", name))
-        rows = level.select(
+        rows = members.select(
             *key,
             "parent_path",
             "depth",
-            (F.col("pos") + 1).alias("position"),
-            name.alias("name"),
-            type_name.alias("type"),
-            F.coalesce(F.when(is_obj, _str_member(e, "mode")), F.lit("NULLABLE")).alias("mode"),
-            F.when(is_obj, _str_member(e, "description")).alias("description"),
+            "position",
+            "name",
+            "type",
+            F.coalesce(F.col("_mode"), F.lit("NULLABLE")).alias("mode"),
+            "description",
             F.coalesce(bad, F.lit(True)).alias("is_bad"),
-            path.alias("field_path"),
-            F.when(~F.coalesce(bad, F.lit(True)) & (type_name == "RECORD"), kids).alias("_kids"),
+            F.when(F.col("parent_path").isNull(), F.col("name"))
+            .otherwise(F.concat_ws(".", "parent_path", "name"))
+            .alias("field_path"),
+            "_kids_any",
         )
+        rows = rows.withColumn(
+            "_kids", F.when(~F.col("is_bad") & (F.col("type") == "RECORD"), F.col("_kids_any"))
+        ).drop("_kids_any")
         rows = materialize(rows)
         out.append(rows.drop("_kids"))
         level = rows.filter(F.col("_kids").isNotNull()).select(
