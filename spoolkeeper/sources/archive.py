@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spoolkeeper.functions import jsontext, names, paths
+from spoolkeeper.functions import jsontext, names, paths, typed
 
 
 @F.pandas_udf(T.BinaryType())
@@ -86,45 +86,49 @@ def _lines(objects: DataFrame, suffix: str, name_alias: str) -> DataFrame:
 # the closing brace of the line.
 _ENVELOPE_RAW_RE = r'^\{"Date":"[^"]*","Archiver":\{"Version":"[^"]*","GitCommit":"[^"]*","ArchiveURL":"[^"]*","Filename":"[^"]*"\},"Raw":(.*)\}$'
 
-_DATA_LINE_SCHEMA = "Date string, Archiver struct<ArchiveURL string, Filename string>, Raw string"
+def _member(v: Column, json_path: str, dtype: T.DataType) -> Column:
+    """A member of a parsed line, kept only when its JSON kind fits ``dtype``."""
+    return typed.typed_value(F.try_variant_get(v, json_path, "variant"), dtype)
+
+
+def _object_variant(line: Column) -> Column:
+    """The line as a variant when it is exactly one JSON object, else null."""
+    is_obj = jsontext.is_strict_json(line) & F.ltrim(line).startswith("{")
+    return F.when(is_obj, F.try_parse_json(line))
 
 
 def read_data_bundles(objects: DataFrame) -> DataFrame:
     """Every line of every data object with its position and standard columns."""
-    lines = _lines(objects, names.DATA_SUFFIX, "data_object")
-    is_obj = jsontext.is_strict_json(F.col("line")) & F.ltrim(F.col("line")).startswith("{")
-    parsed = F.when(is_obj, F.from_json("line", _DATA_LINE_SCHEMA))
+    lines = _lines(objects, names.DATA_SUFFIX, "data_object").withColumn("_v", _object_variant(F.col("line")))
+    v = F.col("_v")
     spliced = F.nullif(F.regexp_extract("line", _ENVELOPE_RAW_RE, 1), F.lit(""))
     raw_ok = spliced.isNotNull() & jsontext.is_strict_json(spliced)
+    raw_v = F.try_variant_get(v, "$.Raw", "variant")
     return lines.select(
         "bucket",
         "data_object",
         "ordinal",
         "line",
         F.octet_length("line").cast("bigint").alias("line_bytes"),
-        F.try_to_date(parsed["Date"], "yyyy-MM-dd").alias("date"),
-        parsed["Archiver"]["ArchiveURL"].alias("archive_url"),
-        parsed["Archiver"]["Filename"].alias("filename"),
-        F.when(is_obj, F.when(raw_ok, spliced).otherwise(parsed["Raw"])).alias("raw_json"),
-        is_obj.alias("parsed"),
+        F.try_to_date(_member(v, "$.Date", T.StringType()), "yyyy-MM-dd").alias("date"),
+        _member(v, "$.Archiver.ArchiveURL", T.StringType()).alias("archive_url"),
+        _member(v, "$.Archiver.Filename", T.StringType()).alias("filename"),
+        F.when(raw_v.isNotNull(), F.when(raw_ok, spliced).otherwise(F.to_json(raw_v))).alias("raw_json"),
+        v.isNotNull().alias("parsed"),
     )
 
 
-_INDEX_LINE_SCHEMA = "Filename string, Size bigint, TimeAdded string"
-
-
 def read_index_bundles(objects: DataFrame) -> DataFrame:
     """Every entry of every index object with its position."""
-    lines = _lines(objects, names.INDEX_SUFFIX, "index_object")
-    is_obj = jsontext.is_strict_json(F.col("line")) & F.ltrim(F.col("line")).startswith("{")
-    parsed = F.when(is_obj, F.from_json("line", _INDEX_LINE_SCHEMA))
+    lines = _lines(objects, names.INDEX_SUFFIX, "index_object").withColumn("_v", _object_variant(F.col("line")))
+    v = F.col("_v")
     return lines.select(
         "bucket",
         "index_object",
         "ordinal",
-        parsed["Filename"].alias("Filename"),
-        parsed["Size"].alias("Size"),
-        parsed["TimeAdded"].alias("TimeAdded"),
-        is_obj.alias("parsed"),
+        _member(v, "$.Filename", T.StringType()).alias("Filename"),
+        _member(v, "$.Size", T.LongType()).alias("Size"),
+        _member(v, "$.TimeAdded", T.StringType()).alias("TimeAdded"),
+        v.isNotNull().alias("parsed"),
         "line",
     )
