@@ -105,12 +105,32 @@ def fold_input(assignable: DataFrame, floors: DataFrame | None = None) -> DataFr
     return df.join(floors.select(*KEY, F.unix_micros("floor_ts").alias("floor_us")), KEY, "left")
 
 
+# A KEY with more files than this is folded in parallel chunks (see
+# chunked_fold); smaller KEYs are folded whole, one KEY per call.
+HOT_KEY_ROWS = 1_000_000
+
+
 def pack(
-    assignable: DataFrame, use_size: bool = True, use_age: bool = True, floors: DataFrame | None = None
+    assignable: DataFrame,
+    use_size: bool = True,
+    use_age: bool = True,
+    floors: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Run the fold; returns one row per file with bundle_seq, bundle_ts and seal_reason."""
+    from spoolkeeper.operators.chunked_fold import pack_hot
+    from spoolkeeper.operators.common import bounded_broadcast
+
     rows = fold_input(assignable, floors).select(*FOLD_INPUT)
-    out = rows.groupBy(*KEY).applyInPandas(_fold(use_size, use_age), FOLD_SCHEMA)
+    sizes = rows.groupBy(*KEY).agg(F.count("*").alias("_n"))
+    hot = sizes.filter(F.col("_n") > hot_key_rows).select(*KEY)
+    if hot.isEmpty():
+        out = rows.groupBy(*KEY).applyInPandas(_fold(use_size, use_age), FOLD_SCHEMA)
+    else:
+        hot = bounded_broadcast(hot)
+        cold = rows.join(hot, KEY, "left_anti").groupBy(*KEY).applyInPandas(_fold(use_size, use_age), FOLD_SCHEMA)
+        warm = pack_hot(rows.join(hot, KEY, "left_semi"), hot_key_rows, use_size, use_age)
+        out = cold.unionByName(warm.select(*cold.columns))
     bundle_ts = F.timestamp_micros("bundle_ts_us")
     return (
         out.withColumn("bundle_ts", bundle_ts)

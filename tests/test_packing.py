@@ -116,3 +116,23 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     a = B.plan_bundles(t.spool_files, t.feeds).assigned.select("node", "path", "bundle_id", "ordinal")
     b = B.plan_bundles(t.spool_files.repartition(5), t.feeds).assigned.select("node", "path", "bundle_id", "ordinal")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_chunked_fold_of_hot_keys_matches_brute_force(spark):
+    rng = random.Random(11)
+    rows = []
+    t = 0
+    for i in range(900):
+        t += rng.choice([0, 1, 3, 40, 400, 3000])
+        ln = rng.randint(1, 300)
+        rows.append((f"f{i:04d}", t, ln, None if rng.random() < 0.1 else ln + 100))
+    df = _fold_rows(spark, rows, 2000, 3600)
+    for use_size, use_age in [(True, True), (True, False), (False, True)]:
+        got = packing.pack(df, use_size=use_size, use_age=use_age, hot_key_rows=37).collect()
+        whole = packing.pack(df, use_size=use_size, use_age=use_age).collect()
+        key = lambda r: r["path"]
+        assert {r["path"]: r["bundle_seq"] for r in got} == brute_force(rows, 2000, 3600, use_size, use_age)
+        cols = ["bundle_seq", "bundle_ts", "seal_reason", "ordinal", "running_size", "bundle_id"]
+        assert sorted((r["path"], *[r[c] for c in cols]) for r in got) == sorted(
+            (r["path"], *[r[c] for c in cols]) for r in whole
+        )
