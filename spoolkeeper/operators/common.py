@@ -21,6 +21,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def drop_copies(df: DataFrame, key: list[str], max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Keep one row per ``key`` where rows sharing a key are identical copies.
+
+    The repeated keys are found from the key columns alone. When there are
+    few of them, only the rows of repeated keys are shuffled; every other row
+    (with its wide columns) passes through without an exchange. With many
+    repeated keys this falls back to a plain deduplication."""
+    repeated = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*key).cache()
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return df.dropDuplicates(key)
+    rep = F.broadcast(repeated)
+    unique = df.join(rep, key, "left_anti")
+    copies = df.join(rep, key, "left_semi").dropDuplicates(key)
+    return unique.unionByName(copies)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it as a table in the shared work folder.
 

@@ -309,7 +309,8 @@ class SchemaState:
         walked = flatten_documents(docs, PAIR + ["side"])
         local_fields = walked.filter(F.col("side") == "local").drop("side")
         self.validated = validate_schemas(self.loaded, local_fields)
-        self.composed = compose_table_schemas(self.loaded, self.validated, local_fields)
+        self._local_fields = local_fields
+        self._composed = None
         valid = self.validated.filter("valid").select(*PAIR)
         std = F.explode(
             F.array(
@@ -345,6 +346,13 @@ class SchemaState:
         pub_flat = pub_fields.join(self.published_ok, PAIR, "left_semi")
         self.flat = local_flat.select(*FLAT_COLUMNS).unionByName(pub_flat.select(*FLAT_COLUMNS))
 
+    @property
+    def composed(self) -> DataFrame:
+        """Table schema documents, built on first use (only publishing needs them)."""
+        if self._composed is None:
+            self._composed = compose_table_schemas(self.loaded, self.validated, self._local_fields)
+        return self._composed
+
     def diff(self) -> DataFrame:
         both = (
             self.flat.filter(F.col("side") == "local").select(*PAIR).distinct()

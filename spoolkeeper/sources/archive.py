@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spoolkeeper.functions import jsontext, names, paths, typed
+from spoolkeeper.operators.common import drop_copies
 
 
 @F.pandas_udf(T.BinaryType())
@@ -67,7 +68,7 @@ def object_parts(df: DataFrame, name_col: str = "name") -> DataFrame:
 
 
 def _lines(objects: DataFrame, suffix: str, name_alias: str) -> DataFrame:
-    objs = objects.filter(F.col("name").endswith(suffix)).dropDuplicates(["bucket", "name"])
+    objs = drop_copies(objects.filter(F.col("name").endswith(suffix)), ["bucket", "name"])
     text = gunzip(F.col("body")).cast("string")
     exploded = objs.select(
         "bucket",
