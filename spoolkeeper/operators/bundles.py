@@ -185,12 +185,23 @@ def plan_bundles(
     use_age: bool = True,
     floors: DataFrame | None = None,
 ) -> BundlePlan:
-    """Route, size and pack the spool; nothing is written."""
+    """Route, size and pack the spool; nothing is written.
+
+    The narrow validated rows are written once and feed both the fold and the
+    choice of payloads, so each file's bytes are parsed only once; payloads are
+    then taken from the listing by (node, path) for accepted files only."""
+    from spoolkeeper.functions.jsontext import strip_one_newline
+    from spoolkeeper.operators.common import materialize
+
     rows = assignable_files(spool_files, feeds)
-    files = rows.drop("payload").dropDuplicates(FILE_KEY)
+    files = materialize(rows.drop("payload").dropDuplicates(FILE_KEY))
     assigned = packing.pack(files, use_size=use_size, use_age=use_age, floors=floors)
+    accepted = files.filter(F.col("status") == "accepted").select(*FILE_KEY)
     payloads = (
-        rows.filter(F.col("status") == "accepted").select(*FILE_KEY, "payload").dropDuplicates(FILE_KEY)
+        spool_files.select(*FILE_KEY, "content")
+        .join(accepted, FILE_KEY, "left_semi")
+        .dropDuplicates(FILE_KEY)
+        .select(*FILE_KEY, strip_one_newline(F.col("content").cast("string")).alias("payload"))
     )
     return BundlePlan(files=files, assigned=assigned, payloads=payloads, settings=feed_settings(feeds))
 
