@@ -22,38 +22,3 @@ def is_strict_json(text: Column) -> Column:
 def strip_one_newline(text: Column) -> Column:
     """Remove exactly one trailing '\\n' (a preceding '\\r' stays)."""
     return F.regexp_replace(text, r"\n\z", "")
-
-
-def json_kind(v: Column) -> Column:
-    """Kind of a variant value: object, array, string, number, boolean or null."""
-    t = F.schema_of_variant(v)
-    return (
-        F.when(t.startswith("OBJECT"), F.lit("object"))
-        .when(t.startswith("ARRAY"), F.lit("array"))
-        .when(t == "STRING", F.lit("string"))
-        .when(t == "BOOLEAN", F.lit("boolean"))
-        .when(t == "VOID", F.lit("null"))
-        .otherwise(F.lit("number"))
-    )
-
-
-def json_scalar_type(v: Column) -> Column:
-    """Schema type of a scalar variant: INTEGER, FLOAT, STRING, BOOLEAN, or null.
-
-    Whole numbers without fraction or exponent parse to integral types (or to
-    a scale-0 decimal beyond 18 digits); everything else numeric is FLOAT.
-    """
-    t = F.schema_of_variant(v)
-    return (
-        F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("INTEGER"))
-        .when(
-            t.rlike(r"^DECIMAL\([0-9]+,0\)$")
-            & (F.regexp_extract(t, r"^DECIMAL\(([0-9]+),", 1).cast("int") > 18),
-            F.lit("INTEGER"),
-        )
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("FLOAT"))
-        .when(t == "STRING", F.lit("STRING"))
-        .when(t == "BOOLEAN", F.lit("BOOLEAN"))
-        .when(t.startswith("OBJECT"), F.lit("RECORD"))
-        .otherwise(F.lit(None))
-    )

@@ -13,7 +13,7 @@ from spoolkeeper.plans import ingest as I
 from spoolkeeper.sources import archive as AR
 from spoolkeeper.sources import objects as O
 
-D = "/var/spool/ndt/foo1/2022/11/09"
+D = "/var/spool/exp1/foo1/2022/11/09"
 SCHEMA_COLS = "experiment string, datatype string, source string, flag_position int, path string, doc string, modification_ts timestamp"
 
 
@@ -29,7 +29,7 @@ def _spool(spark, n=12):
 
 def _schemas(spark):
     doc = json.dumps([{"name": "UUID", "type": "STRING"}, {"name": "Value", "type": "INTEGER"}])
-    ds = spark.createDataFrame([("ndt", "foo1", "default", None, "/d/foo1.json", doc, T0)], SCHEMA_COLS)
+    ds = spark.createDataFrame([("exp1", "foo1", "default", None, "/d/foo1.json", doc, T0)], SCHEMA_COLS)
     ps = spark.createDataFrame([], "bucket string, name string, doc string, updated_ts timestamp")
     return ds, ps
 
@@ -74,7 +74,7 @@ def _entry(fname, size):
 
 
 def test_injected_faults_are_reported(spark):
-    base = "autoload/v1/ndt/{}/2022/11/09/20221109T120000.000000Z-foo1-mlab1-lga01-ndt-{}.jsonl.gz"
+    base = "autoload/v1/exp1/{}/2022/11/09/20221109T120000.000000Z-foo1-mx1-lga01-exp1-{}.jsonl.gz"
     d = base.format("foo1", "data")
     i = base.format("index1", "index1")
     lines = [_line(f"/f{k}.json") for k in range(4)]
@@ -118,3 +118,18 @@ def test_failed_bundle_is_resumed_without_duplicates(spark, tmp_dir):
     ledger = spark.read.parquet(tmp_dir + "/ledger")
     assert ledger.count() == 13 and ledger.select("node", "path").distinct().count() == 13
     assert I.resume_ingest(files, f, ds, ps, empty, tmp_dir).count() == 0
+
+
+def test_archive_table_merge_is_idempotent(spark, sf001, tmp_dir):
+    from spoolkeeper.operators.upsert import ArchiveTable
+    from spoolkeeper.sources.tables import Tables
+
+    objects = Tables(spark, sf001).archive_objects
+    table = ArchiveTable(tmp_dir + "/table")
+    table.merge(objects)
+    first = sorted(map(tuple, table.read().drop("_precedence").collect()))
+    table.merge(objects)
+    table.merge(objects.filter(F.length("name") % 2 == 0))
+    assert sorted(map(tuple, table.read().drop("_precedence").collect())) == first
+    keys = table.read().select("machine", "site", "experiment", "datatype", "filename")
+    assert keys.count() == keys.distinct().count()

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from spoolkeeper.operators import bundles as B
 from spoolkeeper.operators import packing
 
-D = "/var/spool/ndt/foo1/2022/11/09"
+D = "/var/spool/exp1/foo1/2022/11/09"
 
 
 def _fold_rows(spark, rows, size_max, age_s):
     """rows: (path, arrival seconds, length, line_size or None for bad)."""
     data = [
-        (NODE, "ndt", "foo1", dt.date(2022, 11, 9), p, T0 + dt.timedelta(seconds=s), ln,
+        (NODE, "exp1", "foo1", dt.date(2022, 11, 9), p, T0 + dt.timedelta(seconds=s), ln,
          ls, "accepted" if ls is not None else "bad", size_max, age_s)
         for p, s, ln, ls in rows
     ]
@@ -73,7 +73,7 @@ def test_bundle_names_never_clash_on_equal_arrival_times(spark):
 def test_floor_keeps_new_bundles_after_archived_ones(spark):
     rows = [("a", 0, 10, 20)]
     floors = spark.createDataFrame(
-        [(NODE, "ndt", "foo1", dt.date(2022, 11, 9), T0 + dt.timedelta(seconds=5))],
+        [(NODE, "exp1", "foo1", dt.date(2022, 11, 9), T0 + dt.timedelta(seconds=5))],
         "node string, experiment string, datatype string, date date, floor_ts timestamp",
     )
     got = packing.pack(_fold_rows(spark, rows, 100, 600), floors=floors).collect()
@@ -88,7 +88,7 @@ def test_envelope_line_bytes(spark):
     ts = line["bundle_id"].rsplit("/", 1)[1]
     expected = (
         '{"Date":"2022-11-09","Archiver":{"Version":"v0.1.2","GitCommit":"cafebabe",'
-        f'"ArchiveURL":"gs://some-bucket/autoload/v1/ndt/foo1/2022/11/09/{ts}-foo1-mlab1-lga01-ndt-data.jsonl.gz",'
+        f'"ArchiveURL":"gs://some-bucket/autoload/v1/exp1/foo1/2022/11/09/{ts}-foo1-mx1-lga01-exp1-data.jsonl.gz",'
         f'"Filename":"{D}/foo1-valid.json"}},"Raw":{payload.decode()}}}'
     )
     assert line["line"] == expected

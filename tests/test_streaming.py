@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spoolkeeper.operators import bundles as B
 from spoolkeeper.streaming import streams as ST
 
-D = "/var/spool/ndt/foo1/2022/11/09"
+D = "/var/spool/exp1/foo1/2022/11/09"
 EVENTS = "event_id long, node string, path string, event_ts timestamp, op string, missed boolean"
 
 

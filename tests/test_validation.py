@@ -4,7 +4,7 @@ from helpers import NODE, feed, feeds_df, spool_df, spool_row
 
 from spoolkeeper.operators import validate as V
 
-S = "/var/spool/ndt/foo1"
+S = "/var/spool/exp1/foo1"
 D = S + "/2022/11/09"
 
 
