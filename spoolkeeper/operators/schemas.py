@@ -456,3 +456,23 @@ def publish(state: SchemaState, out_dir: str, bucket: str = DEFAULT_BUCKET, dry_
     ).dropDuplicates(["bucket", "name"])
     write_documents(docs, out_dir + "/objects").count()
     return plan
+
+
+# Reference SQL (DuckDB) for the chosen producer schema and published document
+# per datatype, with the default bucket and root; the tests compare it.
+LOAD_SCHEMAS_SQL = r"""
+WITH ds AS (SELECT DISTINCT experiment, datatype, source, flag_position, path, doc FROM datatype_schemas),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY experiment, datatype
+    ORDER BY CASE WHEN source = 'override' THEN 0 ELSE 1 END, coalesce(flag_position, 1073741824), path, doc
+  ) AS rn
+  FROM ds
+),
+chosen AS (SELECT experiment, datatype, path AS local_path, doc AS local_doc FROM ranked WHERE rn = 1),
+pub AS (SELECT DISTINCT name, doc FROM published_schemas WHERE bucket = 'archive-main')
+SELECT c.experiment, c.datatype, c.local_path, c.local_doc,
+  p.name IS NOT NULL AS published_found, p.doc AS published_doc
+FROM chosen c
+LEFT JOIN pub p ON p.name = 'autoload/v1/tables/' || c.experiment || '/' || c.datatype || '.table.json'
+"""
