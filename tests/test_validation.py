@@ -122,3 +122,42 @@ def test_feed_lookup_uses_lowest_feed_id_and_plain_prefix(spark):
     files = spool_df(spark, spool_row(D + "/a.json", b'{"k":"123456"}'))
     out = V.route_files(files, feeds).collect()
     assert [(r["datatype"], r["status"]) for r in out] == [("foo1", "accepted")]
+
+
+def test_missed_files_and_announced_sizes(spark):
+    import datetime as dt
+
+    from helpers import T0
+
+    as_of = T0 + dt.timedelta(hours=10)
+    f = feeds_df(spark, feed(missed_age_s=3 * 3600, size_max=100))
+    files = spool_df(
+        spark,
+        spool_row(D + "/old.json", b"{}", ts=as_of - dt.timedelta(hours=4)),
+        spool_row(D + "/edge.json", b"{}", ts=as_of - dt.timedelta(hours=3)),  # not strictly older
+        spool_row(D + "/live.json", b"{}", ts=as_of - dt.timedelta(hours=5)),
+        spool_row(D + "/rescanned.json", b"{}", ts=as_of - dt.timedelta(hours=5)),
+        spool_row(D + "/late_live.json", b"{}", ts=as_of - dt.timedelta(hours=5)),
+        spool_row(D + "/x.txt", b"{}", ts=as_of - dt.timedelta(hours=5)),
+        spool_row(D + "/big.json", b"{" + b" " * 200 + b"}", ts=as_of - dt.timedelta(hours=5)),
+    )
+    events = spark.createDataFrame(
+        [
+            (1, NODE, D + "/live.json", as_of - dt.timedelta(hours=1), "close_write", False),
+            (2, NODE, D + "/rescanned.json", as_of - dt.timedelta(hours=1), "rescan", True),
+            (3, NODE, D + "/late_live.json", as_of + dt.timedelta(seconds=1), "moved_to", False),
+            (4, NODE, D + "/gone.json", as_of, "close_write", False),
+            (5, NODE, D + "/big.json", as_of, "close_write", False),
+        ],
+        "event_id long, node string, path string, event_ts timestamp, op string, missed boolean",
+    )
+    missed = {r["path"].rsplit("/", 1)[1] for r in V.find_missed(files, events, f, as_of).collect()}
+    assert missed == {"old.json", "rescanned.json", "late_live.json"}  # big.json was announced at the cut-off
+    sizes = {r["path"].rsplit("/", 1)[1]: r["reason"] for r in V.validate_sizes(events, files, f).collect()}
+    assert sizes == {
+        "live.json": None,
+        "rescanned.json": None,
+        "late_live.json": None,
+        "gone.json": "missing",
+        "big.json": "too_big",
+    }
