@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spoolkeeper.llm import exactdedup, mixing
+from spoolkeeper.llm import exactdedup, langid, mixing, quality, toxicity
+from spoolkeeper.llm.textkit import crc_remainder
 
 
 def documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -19,3 +21,34 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by rotating source weights takes."""
     return mixing.mix_sources(documents(spark, data_dir, "doc_id", "source", "text")).drop("text", "source")
+
+
+def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Whole texts with their label, without the held-out fifth of the documents."""
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", label)
+    return documents(spark, data_dir, "doc_id", "text").filter(crc_remainder("doc_id", 5) != 0).join(labels, "doc_id")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from three quarters of the documents."""
+    docs = documents(spark, data_dir, "doc_id", "text", "lang")
+    held_out = crc_remainder("doc_id", 4) == 2
+    model = langid.learn(docs.filter(~held_out))
+    out = langid.predict_language(docs.select("doc_id", "text"), model)
+    return out.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from labels outside the held-out fifth."""
+    model = quality.learn(labelled_documents(spark, data_dir, "quality"))
+    out = quality.score_quality(documents(spark, data_dir, "doc_id", "text"), model)
+    score = F.col("quality_score")
+    return out.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from labels outside the held-out fifth."""
+    model = toxicity.learn(labelled_documents(spark, data_dir, "toxic"))
+    out = toxicity.score_toxicity(documents(spark, data_dir, "doc_id", "text"), model)
+    score = F.col("toxicity")
+    return out.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
