@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolkeeper.llm import exactdedup, langid, mixing, quality, toxicity
+from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, quality, toxicity
 from spoolkeeper.llm.textkit import crc_remainder
 
 
@@ -52,3 +52,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     out = toxicity.score_toxicity(documents(spark, data_dir, "doc_id", "text"), model)
     score = F.col("toxicity")
     return out.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's encoding and of its decoding."""
+    return bpe.encode_decode(documents(spark, data_dir, "doc_id", "text"), digests=True).drop("text")
+
+
+def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    return fertility.apply_rules(documents(spark, data_dir, "doc_id", "text", "lang")).drop("lang")
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, with a model of the documents that aren't held out."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    held_out = crc_remainder("doc_id", 5) == 1
+    return lm.score_texts(docs.withColumn("held_out", held_out), docs.filter(~held_out))

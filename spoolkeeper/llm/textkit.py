@@ -80,6 +80,16 @@ def text_udf(fn: Callable[["Block"], dict[str, np.ndarray | pa.Array]], schema:
     return F.arrow_udf(run, struct)
 
 
+def map_blocks(texts: DataFrame, fn: Callable[[Iterator["Block"]], Iterator[dict[str, np.ndarray]]], schema: str) -> DataFrame:
+    """Turn the blocks of each partition of a one-column table of texts into rows, given as columns of numpy arrays."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in fn(block for batch in batches for block in blocks(batch.column(0))):
+            yield pa.RecordBatch.from_pydict(out)
+
+    return texts.mapInArrow(run, schema)
+
+
 def with_struct(df: DataFrame, value: Column, names: list[str]) -> DataFrame:
     """Add the struct's fields as columns; columns of ``df`` with these names are replaced."""
     kept = [c for c in df.columns if c.lower() not in {n.lower() for n in names}]
