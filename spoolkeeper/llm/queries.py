@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, quality, toxicity
+from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, neardup, quality, toxicity
 from spoolkeeper.llm.textkit import crc_remainder
 
 
@@ -69,3 +69,8 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir, "doc_id", "text")
     held_out = crc_remainder("doc_id", 5) == 1
     return lm.score_texts(docs.withColumn("held_out", held_out), docs.filter(~held_out))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by two-word shingles."""
+    return neardup.near_duplicates(documents(spark, data_dir, "doc_id", "text"), width=2)
