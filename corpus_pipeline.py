@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spoolkeeper.llm import bpe, exactdedup, mixing, neardup, toxicity
-from spoolkeeper.llm.queries import labelled_documents
+from spoolkeeper.llm.queries import documents, training_labels
 from spoolkeeper.session import new_run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject documents that the classifier finds toxic."""
-    model = toxicity.learn(labelled_documents(spark, sf_dir, "toxic"))
+    model = toxicity.learn(documents(spark, sf_dir, "doc_id", "text"), training_labels(spark, sf_dir, "toxic"))
     return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").select(*docs.columns)
 
 

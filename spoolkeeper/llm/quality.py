@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spoolkeeper.llm.textkit import Block, balanced_sample, lines, prepare, repeats, text_of, text_udf, windows, with_struct, words
+from spoolkeeper.llm.textkit import Block, lines, prepare, repeats, sample_labelled, text_of, text_udf, windows, with_struct, words
 
 BINS = 64
 DEPTH = 4
@@ -105,12 +104,12 @@ def apply_trees(model: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-total))
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 4000) -> dict[str, np.ndarray]:
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id", per_label: int = 4000) -> dict[str, np.ndarray]:
     """Fit on about ``per_label`` whole texts of each label (0 or 1). Without labelled rows every score is one half."""
-    prepare(labelled.sparkSession)
+    prepare(docs.sparkSession)
     stats = text_udf(lambda block: {"stats": [r.tobytes() for r in statistics(block)]}, "stats binary")
-    sample = balanced_sample(labelled.select(key, text, label), label, per_label, F.col(key))
-    got = with_struct(sample.withColumn("_t", text_of(text)).drop(text), stats("_t"), ["stats"]).select(key, label, "stats").collect()
+    sample = sample_labelled(docs, labels, label, per_label, text, key)
+    got = with_struct(sample, stats("_text"), ["stats"]).select(key, label, "stats").collect()
     if not got:
         inner = 2**DEPTH - 1
         return {"feature": np.zeros((1, inner), np.int64), "threshold": np.zeros((1, inner)), "leaf": np.zeros((1, inner + 1)), "start": np.array(0.0)}

@@ -23,10 +23,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(documents(spark, data_dir, "doc_id", "source", "text")).drop("text", "source")
 
 
-def labelled_documents(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Whole texts with their label, without the held-out fifth of the documents."""
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", label)
-    return documents(spark, data_dir, "doc_id", "text").filter(crc_remainder("doc_id", 5) != 0).join(labels, "doc_id")
+def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Labels of all documents but the held-out fifth."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", label).filter(crc_remainder("doc_id", 5) != 0)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +39,16 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learnt from labels outside the held-out fifth."""
-    model = quality.learn(labelled_documents(spark, data_dir, "quality"))
-    out = quality.score_quality(documents(spark, data_dir, "doc_id", "text"), model)
+    docs = documents(spark, data_dir, "doc_id", "text")
+    out = quality.score_quality(docs, quality.learn(docs, training_labels(spark, data_dir, "quality")))
     score = F.col("quality_score")
     return out.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learnt from labels outside the held-out fifth."""
-    model = toxicity.learn(labelled_documents(spark, data_dir, "toxic"))
-    out = toxicity.score_toxicity(documents(spark, data_dir, "doc_id", "text"), model)
+    docs = documents(spark, data_dir, "doc_id", "text")
+    out = toxicity.score_toxicity(docs, toxicity.learn(docs, training_labels(spark, data_dir, "toxic")))
     score = F.col("toxicity")
     return out.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 

@@ -227,3 +227,13 @@ def balanced_sample(df: DataFrame, label: str, per_label: int, key: Column) -> D
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))])
     drawn = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return df.filter(F.col(label).isNotNull() & (drawn < share[F.col(label)]))
+
+
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, per_label: int, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Rows of key, label and text for about ``per_label`` documents of each label.
+
+    The sample is drawn from the labels alone, so its size is known and it can
+    be sent to the documents; no text is shuffled. A document labelled twice
+    comes twice."""
+    chosen = balanced_sample(labels.select(key, label), label, per_label, F.col(key))
+    return docs.select(F.col(key), text_of(text).alias("_text")).join(F.broadcast(chosen), key).select(key, label, "_text")

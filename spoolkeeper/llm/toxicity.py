@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spoolkeeper.llm.textkit import Block, balanced_sample, mix, prepare, text_of, text_udf, with_struct, words
+from spoolkeeper.llm.textkit import Block, mix, prepare, sample_labelled, text_of, text_udf, with_struct, words
 
 SLOT_BITS = 20
 STEMS = (4, 5)
@@ -62,17 +61,17 @@ def fit_ftrl(rows: list[np.ndarray], labels: np.ndarray, passes: int = 6, alpha:
     return kept, w[kept], float(bias)
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = 4000) -> tuple[np.ndarray, np.ndarray, float]:
+def learn(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id", per_label: int = 4000) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit on about ``per_label`` whole texts of each label (0 or 1). Without both labels every score is the base rate."""
-    prepare(labelled.sparkSession)
+    prepare(docs.sparkSession)
 
     def slots(block: Block) -> dict:
         doc, slot = present(*features(block))
         ends = np.searchsorted(doc, np.arange(len(block) + 1))
         return {"slots": [slot[a:b].astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:])]}
 
-    sample = balanced_sample(labelled.select(key, text, label), label, per_label, F.col(key))
-    got = with_struct(sample.withColumn("_t", text_of(text)).drop(text), text_udf(slots, "slots binary")("_t"), ["slots"]).select(key, label, "slots").collect()
+    sample = sample_labelled(docs, labels, label, per_label, text, key)
+    got = with_struct(sample, text_udf(slots, "slots binary")("_text"), ["slots"]).select(key, label, "slots").collect()
     got.sort(key=lambda r: (r[0] is None, r[0], r[2]))
     return fit_ftrl([np.frombuffer(r[2], np.int32) for r in got], np.array([float(r[1]) for r in got]))
 
