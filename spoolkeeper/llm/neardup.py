@@ -6,7 +6,7 @@ borrows the value of the first filled one in a fixed random order of its own.
 Groups of six values form 32 bands, and sets that agree in a band share a
 bucket. In each bucket only one set, the centre, is paired with the others, so
 pairs stay in proportion to the documents. Pairs are confirmed on full sets.
-Rounds with other centres follow, between sets that are not connected yet,
+Rounds with more centres follow, between sets that are not connected yet,
 until a round confirms nothing new.
 """
 
@@ -22,6 +22,7 @@ from spoolkeeper.llm.textkit import Block, mix, prepare, scratch_table, text_of,
 
 ROWS, BANDS = 6, 32
 BINS = ROWS * BANDS
+CENTRES = 8
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 
@@ -92,6 +93,12 @@ def _alike(percent: int):
     return F.arrow_udf(run, "boolean")
 
 
+def _merge(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+    """Replace the group in ``column`` by the one it became part of."""
+    merge = merge.select(F.col("node").alias("_old"), F.col("component").alias("_new"))
+    return rows.join(merge, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``key``, n_shingles, component_id and kept.
 
@@ -112,34 +119,34 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("bucket")
     members = scratch_table(members.join(shared, "bucket"), "shared-buckets").withColumn("component", F.col("node"))
 
-    links = tried = labels = None
-    turn = 0
+    tried, merges, turn = None, [], 0
     while True:
         # The first centre is the same in all buckets of a group; later ones differ by bucket.
-        rank = F.col("node") if turn == 0 else F.xxhash64("node", "bucket", F.lit(turn))
-        centre = members.groupBy("bucket").agg(F.min(F.struct(rank.alias("r"), "node", "n", "component")).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-        centre = centre.filter("lo < hi").select("bucket", F.col("c.node").alias("centre"), F.col("c.n").alias("cn"), F.col("c.component").alias("cc"))
-        pairs = members.join(scratch_table(centre, "centres"), "bucket").filter(F.col("component") != F.col("cc"))
+        ranks = [F.col("node")] if turn == 0 else [F.xxhash64("node", "bucket", F.lit(turn), F.lit(k)) for k in range(CENTRES)]
+        lowest = [F.min(F.struct(r.alias("r"), "node", "n", "component")) for r in ranks]
+        centres = members.groupBy("bucket").agg(F.array(*lowest).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+        centres = centres.filter("lo < hi").select("bucket", F.explode(F.array_distinct(F.transform("c", lambda c: F.struct(c["node"].alias("centre"), c["n"].alias("cn"), c["component"].alias("cc"))))).alias("c"))
+        pairs = members.join(scratch_table(centres.select("bucket", "c.*"), "centres"), "bucket").filter(F.col("component") != F.col("cc"))
         pairs = pairs.filter(100 * F.least("n", "cn") >= percent * F.greatest("n", "cn"))
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), F.least("component", "cc").alias("ca"), F.greatest("component", "cc").alias("cb")).distinct()
         pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
             break
-        tried = pairs if tried is None else tried.union(pairs)
+        tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
         wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
         sets = scratch_table(sketched.select("node", "shingles").join(wanted, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
         full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-        found = scratch_table(full.filter(_alike(percent)("x", "y")).select("a", "b"), "links")
+        found = scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels = scratch_table(connected_components(links), "labels")
-        members = scratch_table(members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")), "shared-buckets")
+        # Groups found so far are single nodes here; the merges are applied one after the other.
+        merges.append(scratch_table(connected_components(found), "merges"))
+        members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
         turn += 1
 
     named = sketched.select("id", "n_shingles", "node")
-    if labels is not None:
-        named = named.join(labels, "node", "left").withColumn("node", F.coalesce("component", "node")).drop("component")
+    for merge in merges:
+        named = _merge(named, "node", merge)
     named = scratch_table(named, "named")
     lowest = scratch_table(named.filter("n_shingles > 0").groupBy("node").agg(F.min("id").alias("component_id"), F.count(F.lit(1)).alias("c")).filter("c > 1").drop("c"), "lowest")
     out = named.join(lowest, "node", "left").withColumn("component_id", F.coalesce("component_id", "id"))
