@@ -28,8 +28,6 @@ ALLOWED_TYPES = [
 ]
 TYPE_ALIASES = {"INT64": "INTEGER", "FLOAT64": "FLOAT", "BOOL": "BOOLEAN", "STRUCT": "RECORD"}
 
-MAX_DEPTH = 64
-
 DEFAULT_BUCKET = "archive-main"
 DEFAULT_ROOT = "autoload/v1"
 
@@ -95,7 +93,6 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
     aliasing), mode (as written, NULLABLE when absent), description, is_bad.
     Children of invalid definitions are not visited.
     """
-    levels = _max_array_depth(docs)
     v = F.try_parse_json("doc")
     level = docs.select(
         *key,
@@ -104,7 +101,7 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
         F.posexplode(F.try_variant_get(v, "$", "array<variant>")).alias("pos", "e"),
     )
     out = []
-    for _ in range(max(levels, 1)):
+    while True:
         e = F.col("e")
         is_obj = F.schema_of_variant(e).startswith("OBJECT")
         # Members are read once into plain columns; the rules below refer to them.
@@ -149,32 +146,15 @@ def flatten_documents(docs: DataFrame, key: list[str]) -> DataFrame:
         ).drop("_kids_any")
         rows = materialize(rows)
         out.append(rows.drop("_kids"))
-        level = rows.filter(F.col("_kids").isNotNull()).select(
+        parents = rows.filter(F.col("_kids").isNotNull())
+        if parents.isEmpty():
+            return materialize(reduce(DataFrame.unionByName, out))
+        level = parents.select(
             *key,
             F.col("field_path").alias("parent_path"),
             (F.col("depth") + 1).alias("depth"),
             F.posexplode(F.try_variant_get(F.col("_kids"), "$", "array<variant>")).alias("pos", "e"),
         )
-    return materialize(reduce(DataFrame.unionByName, out))
-
-
-def _max_array_depth(docs: DataFrame) -> int:
-    """Upper bound on RECORD nesting: the deepest '[' nesting of any document.
-
-    Each nesting level of field definitions opens one JSON array, so this
-    bounds the number of walk passes (text inside strings can only raise
-    it). Schema registries are small, so one pass over their text is cheap."""
-    chars = F.split(F.regexp_replace(F.col("doc"), r"[^\[\]]", ""), "")
-    depth = F.aggregate(
-        chars,
-        F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),
-        lambda acc, c: F.struct(
-            (acc["cur"] + F.when(c == "[", 1).when(c == "]", -1).otherwise(0)).alias("cur"),
-            F.greatest(acc["best"], acc["cur"] + F.when(c == "[", 1).otherwise(0)).alias("best"),
-        ),
-    )["best"]
-    got = docs.select(F.max(depth).alias("d")).first()["d"]
-    return min(int(got or 0), MAX_DEPTH)
 
 
 def _doc_error(doc: Column) -> Column:
@@ -331,12 +311,11 @@ class SchemaState:
                 "position",
                 "type",
                 "mode",
+                "description",
             ),
             allowMissingColumns=True,
         )
-        local_flat = local_flat.withColumn("side", F.lit("local")).withColumn(
-            "description", F.col("description") if "description" in local_flat.columns else F.lit(None).cast("string")
-        )
+        local_flat = local_flat.withColumn("side", F.lit("local"))
         pub_fields = walked.filter(F.col("side") == "published")
         bad_pub = pub_fields.groupBy(*PAIR).agg(
             F.max(F.col("is_bad").cast("int")).alias("_bad"), F.count("*").alias("_n")

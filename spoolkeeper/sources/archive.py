@@ -85,7 +85,7 @@ def _lines(objects: DataFrame, suffix: str, name_alias: str) -> DataFrame:
 # The archiver writes Raw last and splices the payload in unchanged, so the
 # payload text is everything between the first "Raw": key of the envelope and
 # the closing brace of the line.
-_ENVELOPE_RAW_RE = r'^\{"Date":"[^"]*","Archiver":\{"Version":"[^"]*","GitCommit":"[^"]*","ArchiveURL":"[^"]*","Filename":"[^"]*"\},"Raw":(.*)\}$'
+_ENVELOPE_RAW_RE = r'(?s)^\{"Date":"[^"]*","Archiver":\{"Version":(?:"[^"]*"|null),"GitCommit":(?:"[^"]*"|null),"ArchiveURL":"[^"]*","Filename":"[^"]*"\},"Raw":(.*)\}\s*\z'
 
 def _member(v: Column, json_path: str, dtype: T.DataType) -> Column:
     """A member of a parsed line, kept only when its JSON kind fits ``dtype``."""

@@ -133,3 +133,16 @@ def test_archive_table_merge_is_idempotent(spark, sf001, tmp_dir):
     assert sorted(map(tuple, table.read().drop("_precedence").collect())) == first
     keys = table.read().select("machine", "site", "experiment", "datatype", "filename")
     assert keys.count() == keys.distinct().count()
+
+
+def test_raw_text_is_returned_as_archived(spark):
+    import gzip
+
+    from spoolkeeper.sources.archive import read_data_bundles
+
+    texts = ['{"b":1.0,"a": 2}\r', '{"t":"x y"}', '{"k":1,"k":2}', " [1.50] "]
+    head = '{"Date":"2026-03-01","Archiver":{"Version":"v1","GitCommit":null,"ArchiveURL":"u","Filename":"f"},"Raw":'
+    body = gzip.compress("\n".join(head + t + "}" for t in texts).encode())
+    name = "r/e/d/2026/03/01/20260301T000000.000000Z-d-m-s-e-data.jsonl.gz"
+    objects = spark.createDataFrame([("b", name, len(body), None, body)], "bucket string, name string, size long, updated_ts timestamp, body binary")
+    assert [r["raw_json"] for r in read_data_bundles(objects).orderBy("ordinal").collect()] == texts

@@ -81,14 +81,14 @@ def test_floor_keeps_new_bundles_after_archived_ones(spark):
 
 
 def test_envelope_line_bytes(spark):
-    payload = b'{"UUID":"1234","ToolVersion":"0.1.2","Result":100}'
-    f = feeds_df(spark, feed(bucket="some-bucket", data_root="autoload/v1", size_max=10_000))
+    payload = b'{"hops":[3, 4],"note":"a \\"b\\""}'
+    f = feeds_df(spark, feed(bucket="fleet-archive", data_root="autoload/v1", size_max=10_000))
     plan = B.plan_bundles(spool_df(spark, spool_row(D + "/foo1-valid.json", payload + b"\n")), f)
     line = plan.lines().collect()[0]
     ts = line["bundle_id"].rsplit("/", 1)[1]
     expected = (
         '{"Date":"2022-11-09","Archiver":{"Version":"v0.1.2","GitCommit":"cafebabe",'
-        f'"ArchiveURL":"gs://some-bucket/autoload/v1/exp1/foo1/2022/11/09/{ts}-foo1-mx1-lga01-exp1-data.jsonl.gz",'
+        f'"ArchiveURL":"gs://fleet-archive/autoload/v1/exp1/foo1/2022/11/09/{ts}-foo1-mx1-lga01-exp1-data.jsonl.gz",'
         f'"Filename":"{D}/foo1-valid.json"}},"Raw":{payload.decode()}}}'
     )
     assert line["line"] == expected
