@@ -22,7 +22,7 @@ from spoolkeeper.llm.textkit import Block, mix, prepare, scratch_table, text_of,
 
 ROWS, BANDS = 6, 32
 BINS = ROWS * BANDS
-CENTRES = 8
+CENTRES = 4
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 
