@@ -147,7 +147,7 @@ def apply_rules(docs: DataFrame, text: str = "text", group: str = "lang", min_wo
 
     def far(c: str, least: float, below: bool = True):
         q = F.col(f"_q_{c}")
-        reach = F.greatest((q[2] - q[0]) * width, F.lit(least)) * F.greatest(F.lit(1.0), F.sqrt(400 / F.col("n_tokens")))
+        reach = F.greatest((q[2] - q[0]) * width, F.lit(least)) * F.greatest(F.lit(1.0), F.sqrt(400 / F.greatest("n_tokens", F.lit(1))))
         return (F.col(c) > q[1] + reach) | (F.lit(below) & (F.col(c) < q[1] - reach))
 
     odd = far("chars_per_token", 0.5) | far("fallback_share", 0.1, below=False) | far("_relative", 0.1)
