@@ -4,10 +4,11 @@ A document's set of word shingles is hashed once. The hash range is cut into
 bins; the smallest hash of each bin is its signature value, and an empty bin
 borrows the value of the first filled one in a fixed random order of its own.
 Groups of six values form 32 bands, and sets that agree in a band share a
-bucket. In each bucket only one set, the centre, is paired with the others, so
-pairs stay in proportion to the documents. Pairs are confirmed on full sets.
-Rounds with more centres follow, between sets that are not connected yet,
-until a round confirms nothing new.
+bucket. In each bucket only a centre can be paired with the others, so pairs
+stay in proportion to the documents. At first each set meets the one centre
+with which it shares most buckets. Pairs are confirmed on full sets. Rounds with
+more centres and all their pairs follow, between sets that are not connected
+yet, until such a round confirms nothing new.
 """
 
 from __future__ import annotations
@@ -121,13 +122,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
 
     tried, merges, turn = None, [], 0
     while True:
-        # The first centre is the same in all buckets of a group; later ones differ by bucket.
-        ranks = [F.col("node")] if turn == 0 else [F.xxhash64("node", "bucket", F.lit(turn), F.lit(k)) for k in range(CENTRES)]
+        # The lowest set is the centre of many buckets of its group; the other centres differ by bucket and round.
+        ranks = [F.col("node")] if turn < 2 else []
+        ranks += [F.xxhash64("node", "bucket", F.lit(turn), F.lit(k)) for k in range(CENTRES)] if turn else []
         lowest = [F.min(F.struct(r.alias("r"), "node", "n", "component")) for r in ranks]
         centres = members.groupBy("bucket").agg(F.array(*lowest).alias("c"), F.min("component").alias("lo"), F.max("component").alias("hi"))
         centres = centres.filter("lo < hi").select("bucket", F.explode(F.array_distinct(F.transform("c", lambda c: F.struct(c["node"].alias("centre"), c["n"].alias("cn"), c["component"].alias("cc"))))).alias("c"))
         pairs = members.join(scratch_table(centres.select("bucket", "c.*"), "centres"), "bucket").filter(F.col("component") != F.col("cc"))
         pairs = pairs.filter(100 * F.least("n", "cn") >= percent * F.greatest("n", "cn"))
+        if turn == 0:
+            # One pair per set joins most of a large group, so the later rounds have few groups left to compare.
+            best = pairs.groupBy("node", "centre").agg(F.count(F.lit(1)).alias("shared")).groupBy("node").agg(F.max(F.struct("shared", "centre")).alias("m"))
+            pairs = best.select("node", "m.centre", F.col("node").alias("component"), F.col("m.centre").alias("cc"))
         pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), F.least("component", "cc").alias("ca"), F.greatest("component", "cc").alias("cb")).distinct()
         pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():
@@ -137,12 +143,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         sets = scratch_table(sketched.select("node", "shingles").join(wanted, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
         full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
         found = scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
-        if found.isEmpty():
-            break
-        # Groups found so far are single nodes here; the merges are applied one after the other.
-        merges.append(scratch_table(connected_components(found), "merges"))
-        members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
         turn += 1
+        if not found.isEmpty():
+            # Groups found so far are single nodes here; the merges are applied one after the other.
+            merges.append(scratch_table(connected_components(found), "merges"))
+            members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
+        elif turn > 1:
+            break
 
     named = sketched.select("id", "n_shingles", "node")
     for merge in merges:
