@@ -20,6 +20,7 @@ from spoolkeeper.operators import bundles as B
 from spoolkeeper.operators import feeds as FD
 from spoolkeeper.operators import ledger as L
 from spoolkeeper.operators import payloads as P
+from spoolkeeper.operators import reconcile as RC
 from spoolkeeper.operators import reports as R
 from spoolkeeper.operators import schemas as S
 from spoolkeeper.operators import validate as V
@@ -29,7 +30,7 @@ from spoolkeeper.sources.tables import Tables
 
 # Cut-off of the missed-file scan over the fleet tables: the day after the
 # last spool directory date.
-AS_OF = dt.datetime(2026, 3, 29, 0, 0, 0)
+AS_OF = dt.datetime(2026, 3, 29, tzinfo=dt.timezone.utc)
 
 # Declared fields of the dnscheck/resolver1 datatype, for the typed load.
 RESOLVER1_SCHEMA = T.StructType(
@@ -103,6 +104,11 @@ def find_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.find_missed(t.spool_files, t.file_events, t.feeds, AS_OF)
 
 
+def reconcile_rescan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return RC.reconcile_rescan(t.spool_files, t.spool_rescans, t.file_events, t.archive_objects, t.feeds)
+
+
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return R.reject_summary(V.route_files(t.spool_files, t.feeds))
@@ -297,6 +303,10 @@ def audit_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.audit_archive(_tables(spark, data_dir).archive_objects)
 
 
+def find_damaged_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.find_damaged_objects(_tables(spark, data_dir).archive_objects)
+
+
 def repair_missing_index(spark: SparkSession, data_dir: str) -> DataFrame:
     from spoolkeeper.sources import objects as O
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolkeeper.functions import names, paths
-from spoolkeeper.sources.archive import object_kind, read_data_bundles, read_index_bundles
+from spoolkeeper.operators.common import drop_copies, materialize
+from spoolkeeper.sources.archive import content_damage, object_kind, read_data_bundles, read_index_bundles
 
 
 def sibling_paths(objects: DataFrame) -> DataFrame:
@@ -166,6 +167,8 @@ def audit_sizes(objects: DataFrame, lines: PairedLines | None = None) -> DataFra
 def audit_archive(objects: DataFrame) -> DataFrame:
     """Every violation of the archive as one row."""
     p = PairedLines(objects)
+    # The narrow line rows are written once, so the checks do not unpack the archive again.
+    p.data, p.index = materialize(p.data), materialize(p.index)
     pairs = audit_pairs(objects).select(
         "kind",
         F.lit(None).cast("string").alias("side"),
@@ -191,6 +194,18 @@ def audit_archive(objects: DataFrame) -> DataFrame:
     return pairs.unionByName(member).unionByName(order)
 
 
+def find_damaged_objects(objects: DataFrame) -> DataFrame:
+    """Data and index objects that can't be read in full, with the first reason that holds.
+
+    ``size``: the listed size is not the body's; ``gzip``: the body is empty or
+    not whole gzip members only; ``text``: the unpacked bytes are not UTF-8."""
+    listed = objects.filter(object_kind(F.col("name")) != "other")
+    wrong_size = ~F.col("size").eqNullSafe(F.octet_length("body").cast("bigint"))
+    checked = drop_copies(listed.select("bucket", "name", "size", "body"), ["bucket", "name"])
+    reason = F.when(wrong_size, F.lit("size")).otherwise(content_damage("body"))
+    return checked.select("bucket", "name", reason.alias("reason")).filter("reason is not null")
+
+
 def repair_missing_index(objects: DataFrame) -> DataFrame:
     """Index entries rebuilt from data objects that have no index partner."""
     orphans = (

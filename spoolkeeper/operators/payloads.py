@@ -139,11 +139,7 @@ def infer_schemas(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def _archived_raw(objects: DataFrame) -> DataFrame:
-    lines = read_data_bundles(objects).filter("parsed")
-    parts = object_parts(objects.select("bucket", "name").distinct()).select(
-        "bucket", F.col("name").alias("data_object"), "experiment", "datatype"
-    )
-    return lines.join(parts, ["bucket", "data_object"]).select(
+    return object_parts(read_data_bundles(objects).filter("parsed"), "data_object").select(
         "data_object", "ordinal", "experiment", "datatype", "raw_json"
     )
 

@@ -196,9 +196,18 @@ def route_files(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def write_quarantine(routed: DataFrame, table_path: str) -> DataFrame:
-    """Write bad and ignored rows with their reasons to the quarantine table."""
+    """Add bad and ignored rows with their reasons to the quarantine table.
+
+    Rows of earlier runs stay, and a reject recorded before is not repeated."""
     rejects = routed.filter(F.col("status") != "accepted")
-    rejects.write.mode("overwrite").parquet(table_path)
+    new = rejects
+    try:
+        known = routed.sparkSession.read.schema(rejects.schema).parquet(table_path).select(*FILE_KEY, "reason")
+        new = rejects.join(known, FILE_KEY + ["reason"], "left_anti")
+    except Exception as exc:  # The first run has no table yet.
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+    new.write.mode("append").parquet(table_path)
     return rejects
 
 

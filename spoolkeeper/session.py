@@ -4,8 +4,8 @@ All jobs work in UTC and need duplicate JSON keys to be legal (the archive
 format accepts any RFC 8259 document, and RFC 8259 allows repeated keys).
 Outputs that must survive executor loss (ledgers, quarantine, registry,
 written objects) go below one shared root: the cluster's
-``spark.checkpoint.dir`` when it is set, otherwise a folder we create and
-record in the session so that later jobs of the same session reuse it.
+``spark.checkpoint.dir``. Only a local session may leave it unset: it gets a
+temporary folder, recorded so that its later jobs reuse it.
 """
 
 from __future__ import annotations
@@ -80,6 +80,8 @@ def work_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all machines of the cluster share.")
         root = tempfile.mkdtemp(prefix="spoolkeeper-")
         spark.sparkContext.setCheckpointDir(root + "/checkpoints")
     root = root.rstrip("/")

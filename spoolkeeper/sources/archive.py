@@ -10,6 +10,7 @@ length.
 
 from __future__ import annotations
 
+import codecs
 import zlib
 
 import pandas as pd
@@ -21,6 +22,9 @@ from spoolkeeper.functions import jsontext, names, paths, typed
 from spoolkeeper.operators.common import drop_copies
 
 
+PIECE_BYTES = 1 << 20
+
+
 @F.pandas_udf(T.BinaryType())
 def gunzip(body: pd.Series) -> pd.Series:
     """Decompress gzip bodies (concatenated members allowed); null when corrupt."""
@@ -42,6 +46,39 @@ def gunzip(body: pd.Series) -> pd.Series:
     return body.map(one)
 
 
+def _damage(body: bytes | None) -> str | None:
+    """``gzip`` or ``text`` when a body can't be read in full. Unpacks in pieces, so memory stays small."""
+    text, sound_text, rest = codecs.getincrementaldecoder("utf-8")(), True, body
+    if not body:
+        return "gzip"
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        while not member.eof:
+            try:
+                piece = member.decompress(rest, PIECE_BYTES)
+            except zlib.error:
+                return "gzip"
+            rest = member.unconsumed_tail
+            if not (piece or rest or member.eof):
+                return "gzip"  # Cut off.
+            try:
+                text.decode(piece)
+            except UnicodeDecodeError:
+                sound_text = False
+        rest = member.unused_data
+    try:
+        text.decode(b"", final=True)
+    except UnicodeDecodeError:
+        sound_text = False
+    return None if sound_text else "text"
+
+
+@F.pandas_udf(T.StringType())
+def content_damage(body: pd.Series) -> pd.Series:
+    """Why a gzip text body can't be read in full, or null."""
+    return body.map(_damage)
+
+
 def object_kind(name: Column) -> Column:
     return (
         F.when(name.endswith(names.DATA_SUFFIX), F.lit("data"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLEET_TABLES = (
     "feeds",
     "spool_files",
+    "spool_rescans",
     "file_events",
     "archive_objects",
     "datatype_schemas",

@@ -83,12 +83,11 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def go():
         ST.stream_reject_counts(
-            ST.stream_source(spark, landing, t.file_events.schema), routed, run + "/seen", run + "/counts",
-            run + "/checkpoint",
+            ST.stream_source(spark, landing, t.file_events.schema), routed, run + "/seen", run + "/checkpoint"
         )
 
     _two_waves(t.file_events, landing, "event_id", go)
-    return ST.reject_counts_result(spark, run + "/counts")
+    return ST.reject_counts_result(spark, run + "/seen")
 
 
 def stream_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +99,11 @@ def stream_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def go():
         ST.stream_size_histogram(
-            ST.stream_source(spark, landing, objects.schema), run + "/seen", run + "/partials", run + "/checkpoint"
+            ST.stream_source(spark, landing, objects.schema), run + "/seen", run + "/checkpoint"
         )
 
     _two_waves(objects.withColumn("_k", F.concat_ws("/", "bucket", "name")), landing, "_k", go)
-    return ST.size_histogram_result(spark, run + "/partials")
+    return ST.size_histogram_result(spark, run + "/seen")
 
 
 def stream_bundles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,54 +99,45 @@ def stream_dedupe(events: DataFrame, committed: DataFrame, feeds: DataFrame, sin
     run_available(ann.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
-def stream_reject_counts(events: DataFrame, routed: DataFrame, seen: str, counts: str, checkpoint: str) -> None:
-    """Running counts of distinct announced files per node, status and reason."""
+def stream_reject_counts(events: DataFrame, routed: DataFrame, seen: str, checkpoint: str) -> None:
+    """Status and reason of every distinct announced file, in ``seen``; the running counts are read from there.
+
+    One write per micro-batch holds all of its effect, so a replay neither loses nor repeats a file."""
 
     def each(batch: DataFrame, _epoch: int) -> None:
         files = batch.select(*FILE_KEY).distinct()
-        new = merge_new(files, seen, FILE_KEY)
-        j = new.join(routed.select(*FILE_KEY, "status", "reason"), FILE_KEY, "left")
+        j = files.join(routed.select(*FILE_KEY, "status", "reason"), FILE_KEY, "left")
         j = j.select(
-            "node",
+            *FILE_KEY,
             F.coalesce("status", F.lit("ignored")).alias("status"),
             F.when(F.col("status").isNull(), F.lit("missing")).otherwise(F.col("reason")).alias("reason"),
         )
-        delta = j.groupBy("node", "status", "reason").agg(F.count("*").alias("n_files"))
-        delta.write.mode("append").parquet(counts)
+        merge_new(j, seen, FILE_KEY)
 
     run_available(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
-def reject_counts_result(spark: SparkSession, counts: str) -> DataFrame:
-    c = read_table(spark, counts, "node string, status string, reason string, n_files long")
-    return c.groupBy("node", "status", "reason").agg(F.sum("n_files").cast("bigint").alias("n_files"))
+def reject_counts_result(spark: SparkSession, seen: str) -> DataFrame:
+    files = read_table(spark, seen, "node string, path string, status string, reason string")
+    return files.groupBy("node", "status", "reason").agg(F.count("*").alias("n_files"))
 
 
 # ---- archive objects ---------------------------------------------------------------
 
 
-def stream_size_histogram(objects: DataFrame, seen: str, partials: str, checkpoint: str) -> None:
-    """Histogram of archived object sizes, maintained per micro-batch."""
+def stream_size_histogram(objects: DataFrame, seen: str, checkpoint: str) -> None:
+    """Sizes of archived objects, one row per object in ``seen``; the histogram is read from there."""
 
     def each(batch: DataFrame, _epoch: int) -> None:
-        new = merge_new(batch.select("bucket", "name", "size"), seen, ["bucket", "name"])
-        sized = new.withColumn("datatype", object_histogram_datatype(F.col("name"))).filter(
-            F.col("datatype").isNotNull()
-        )
-        size_histogram(sized).write.mode("append").parquet(partials)
+        merge_new(batch.select("bucket", "name", "size"), seen, ["bucket", "name"])
 
     run_available(objects.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
-def size_histogram_result(spark: SparkSession, partials: str) -> DataFrame:
-    p = read_table(
-        spark, partials, "datatype string, le double, cumulative_count long, n_objects long, sum_bytes long"
-    )
-    return p.groupBy("datatype", "le").agg(
-        F.sum("cumulative_count").cast("bigint").alias("cumulative_count"),
-        F.sum("n_objects").cast("bigint").alias("n_objects"),
-        F.sum("sum_bytes").cast("bigint").alias("sum_bytes"),
-    )
+def size_histogram_result(spark: SparkSession, seen: str) -> DataFrame:
+    sized = read_table(spark, seen, "bucket string, name string, size long")
+    sized = sized.withColumn("datatype", object_histogram_datatype(F.col("name")))
+    return size_histogram(sized.filter(F.col("datatype").isNotNull()))
 
 
 # ---- stateful bundling across micro-batches ------------------------------------------
