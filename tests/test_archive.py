@@ -146,3 +146,51 @@ def test_raw_text_is_returned_as_archived(spark):
     name = "r/e/d/2026/03/01/20260301T000000.000000Z-d-m-s-e-data.jsonl.gz"
     objects = spark.createDataFrame([("b", name, len(body), None, body)], "bucket string, name string, size long, updated_ts timestamp, body binary")
     assert [r["raw_json"] for r in read_data_bundles(objects).orderBy("ordinal").collect()] == texts
+
+
+def test_damaged_objects_are_listed_with_their_reason(spark):
+    # Deliberately corrupted bodies, made up for this test.
+    whole = gzip.compress(b'{"a":1}\n' * 400_000)
+    bodies = {
+        "whole": whole, "members": whole + gzip.compress("é".encode()), "no_lines": gzip.compress(b""), "empty": b"",
+        "cut": whole[:-5], "tail": whole + b"x", "checksum": whole[:-8] + b"\0\0\0\0" + whole[-4:],
+        "plain": b'{"a":1}', "latin": gzip.compress(b"caf\xe9"), "half_character": gzip.compress("é".encode()[:1]),
+    }
+    rows = [("b", f"{k}-data.jsonl.gz", len(v), T0, v) for k, v in bodies.items()]
+    rows += [("b", "short-index1.jsonl.gz", 1, T0, whole), ("b", "notes.txt", 1, T0, b"x"), rows[4]]
+    df = spark.createDataFrame(rows, "bucket string, name string, size long, updated_ts timestamp, body binary")
+    got = sorted((r["name"].rsplit("-", 1)[0], r["reason"]) for r in A.find_damaged_objects(df).collect())
+    assert got == sorted([
+        ("empty", "gzip"), ("cut", "gzip"), ("tail", "gzip"), ("checksum", "gzip"), ("plain", "gzip"),
+        ("latin", "text"), ("half_character", "text"), ("short", "size"),
+    ])
+
+
+def test_rescan_tells_what_became_of_each_file(spark):
+    from spoolkeeper.operators.reconcile import reconcile_rescan
+
+    ok, later_ts = b'{"a":1}\n', T0 + dt.timedelta(seconds=1)
+    path = {k: f"{D}/{k}.json" for k in ("kept", "touched", "lost", "bad", "archived", "new")}
+    before = [spool_row(path[k], b"{oops" if k == "bad" else ok, ts=T0) for k in path if k != "new"]
+    after = [spool_row(path["kept"], ok, ts=T0), spool_row(path["touched"], ok, ts=later_ts), spool_row(path["new"], ok, ts=T0)]
+    node = before[0][0]
+    feeds = _feeds(spark)
+    plan = B.plan_bundles(spool_df(spark, before[4]), feeds).named().first()
+    objects = _objects_df(spark, {plan["index_object"]: [_entry(path["archived"], 5)]}).withColumn("bucket", F.lit(plan["bucket"]))
+    events = spark.createDataFrame([(node, path["kept"], False), (node, path["new"], True)], "node string, path string, missed boolean")
+    rows = reconcile_rescan(spool_df(spark, *before, before[0]), spool_df(spark, *after), events, objects, feeds).collect()
+    assert len(rows) == 6
+    got = {r["path"]: (r["state"], r["archived"], r["announced"]) for r in rows}
+    want = {"kept": ("kept", False, True), "touched": ("changed", False, False), "lost": ("lost", False, False), "bad": ("discarded", False, False), "archived": ("removed", True, False), "new": ("new", False, False)}
+    assert got == {path[k]: v for k, v in want.items()}
+
+
+def test_quarantine_keeps_rejects_of_earlier_runs(spark, tmp_dir):
+    from spoolkeeper.operators.validate import write_quarantine
+
+    columns = "node string, path string, status string, reason string"
+    first = spark.createDataFrame([("n", "a", "bad", "invalid_json"), ("n", "b", "accepted", None)], columns)
+    second = spark.createDataFrame([("n", "a", "bad", "invalid_json"), ("n", "c", "ignored", "empty")], columns)
+    for routed in (first, second, second):
+        write_quarantine(routed, tmp_dir + "/quarantine")
+    assert sorted(r["path"] for r in spark.read.parquet(tmp_dir + "/quarantine").collect()) == ["a", "c"]
