@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,57 @@ def is_strict_json(text: Column) -> Column:
     return F.coalesce(as_elem.isNotNull() & as_member.isNotNull(), F.lit(False))
 
 
+_JSON_TOKEN = re.compile(
+    r'''[ \t\n\r]*+(?:(?P<mark>[{}\[\],:])
+    |(?P<string>"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")
+    |(?P<scalar>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null))''',
+    re.VERBOSE,
+)
+
+
+def is_json_text(text: str) -> bool:
+    """True for exactly one RFC 8259 value; no limit on depth, length or digits."""
+    closers, want, at = [], "value", 0
+    while m := _JSON_TOKEN.match(text, at):
+        at = m.end()
+        kind = m["mark"] or m.lastgroup
+        if kind == "string" and want.startswith("key"):
+            want = ":"
+        elif kind in ("string", "scalar") and want.startswith("value"):
+            want = "next"
+        elif kind in "[{" and want.startswith("value"):
+            closers.append("]" if kind == "[" else "}")
+            want = "value or end" if kind == "[" else "key or end"
+        elif kind == ":" and want == ":":
+            want = "value"
+        elif kind == "," and want == "next" and closers:
+            want = "value" if closers[-1] == "]" else "key"
+        elif closers and kind == closers[-1] and (want == "next" or want.endswith("or end")):
+            closers.pop()
+            want = "next"
+        else:
+            return False
+    return want == "next" and not closers and not text[at:].strip(" \t\n\r")
+
+
+def _valid_or_null(texts: pa.Array) -> pa.Array:
+    def valid(raw: bytes) -> bool:
+        try:
+            return is_json_text(raw.decode())
+        except UnicodeDecodeError:
+            return False
+
+    return pa.array([t is None or valid(t) for t in texts.to_pylist()], pa.bool_())
+
+
+def is_json(text: Column) -> Column:
+    """As ``is_strict_json``, also for values beyond the limits of Spark's parser.
+
+    Only texts that Spark's parser refuses are checked again, in Python."""
+    refused = F.when(~is_strict_json(text), text.cast("binary"))
+    return text.isNotNull() & F.arrow_udf(_valid_or_null, "boolean")(refused)
+
+
 def strip_one_newline(text: Column) -> Column:
     """Remove exactly one trailing '\\n' (a preceding '\\r' stays)."""
     return F.regexp_replace(text, r"\n\z", "")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolkeeper.functions import jsontext, paths
@@ -61,12 +61,12 @@ def _path_reason():
     )
 
 
-def _content_reason():
-    text = F.col("content").cast("string")
+def _content_reason(content: Column):
+    text = content.cast("string")
     return (
-        F.when(F.col("content").isNull(), F.lit("read_error"))
-        .when(F.octet_length("content") == 0, F.lit("empty_content"))
-        .when(~jsontext.is_strict_json(text), F.lit("invalid_json"))
+        F.when(content.isNull(), F.lit("read_error"))
+        .when(F.octet_length(content) == 0, F.lit("empty_content"))
+        .when(~jsontext.is_json(text), F.lit("invalid_json"))
         .when(jsontext.strip_one_newline(text).contains("\n"), F.lit("not_one_line"))
     )
 
@@ -76,7 +76,7 @@ def _payload():
 
 
 def _content_checks(df: DataFrame) -> DataFrame:
-    return df.withColumn("content_reason", _content_reason()).withColumn(
+    return df.withColumn("content_reason", _content_reason(F.col("content"))).withColumn(
         "payload", F.when(F.col("content_reason").isNull(), _payload())
     )
 
@@ -168,7 +168,8 @@ def checked_files(spool_files: DataFrame, feeds: DataFrame, with_payload: bool =
     )
     f = f.withColumn("_ignored", ignored).withColumn("_date", date)
     # The payload is parsed only for files that passed every listing rule.
-    f = f.withColumn("_content", F.when(F.col("_ignored").isNull(), _content_reason()))
+    eligible = F.col("_ignored").isNull()
+    f = f.withColumn("_content", F.when(eligible, _content_reason(F.when(eligible, F.col("content")))))
     status = (
         F.when(F.col("_ignored").isNotNull(), F.lit("ignored"))
         .when(F.col("_content").isNotNull(), F.lit("bad"))

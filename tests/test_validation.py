@@ -1,7 +1,9 @@
 """Path, size and payload rules, and the three-way routing."""
 
 from helpers import NODE, feed, feeds_df, spool_df, spool_row
+from pyspark.sql import functions as F
 
+from spoolkeeper.functions import jsontext
 from spoolkeeper.operators import validate as V
 
 S = "/var/spool/exp1/foo1"
@@ -161,3 +163,11 @@ def test_missed_files_and_announced_sizes(spark):
         "gone.json": "missing",
         "big.json": "too_big",
     }
+
+
+def test_json_beyond_parser_limits_is_valid(spark):
+    good = ["[" * 1100 + "]" * 1100, "9" * 1001, '"' + "x" * 21_000_000 + '"', ' {"a": [1, {"b": null}], "a": "\\u00e9"}\r\n']
+    bad = ["", "01", "1.", "[1,]", '{"a":1,}', "NaN", "[1 2]", '{"a"}', "1 2", "[1}", "[" * 1100 + "]" * 1099]
+    rows = spark.createDataFrame([(t,) for t in good + bad + [None]], "t string")
+    got = rows.select(F.coalesce(jsontext.is_json(F.col("t")), F.lit(False)).alias("ok")).collect()
+    assert [r.ok for r in got] == [True] * len(good) + [False] * (len(bad) + 1)
