@@ -9,6 +9,8 @@ uninterrupted run, which is the point: progress and state survive restarts.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,6 @@ from spoolkeeper.operators import ledger as L
 from spoolkeeper.operators.validate import FILE_KEY, route_files
 from spoolkeeper.plans import ingest as I
 from spoolkeeper.session import ensure_settings, new_run_dir
-from spoolkeeper.sources import objects as O
 from spoolkeeper.sources.tables import Tables
 from spoolkeeper.streaming import streams as ST
 
@@ -119,11 +120,8 @@ def stream_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def go():
         ev = ST.stream_source(spark, landing, announced.schema)
-        first = (
-            ev.withColumn("ingested_at", F.current_timestamp())
-            .withWatermark("ingested_at", "10 minutes")
-            .dropDuplicatesWithinWatermark(FILE_KEY)
-        )
+        # Every path is remembered, so one announced again after any time joins no second bundle.
+        first = ev.dropDuplicates(FILE_KEY)
         stream = first.join(files, FILE_KEY)
         ST.stream_bundles(stream, run + "/bundles", run + "/checkpoint")
 
@@ -137,7 +135,9 @@ def stream_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_spool_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive announced files continuously; each micro-batch commits its bundles."""
+    """Archive announced files continuously; one row per bundle that was sealed, by size or by age.
+
+    Notifications arrive in two waves by time; after them only time passes."""
     ensure_settings(spark)
     t = Tables(spark, data_dir)
     run = I.RunPaths(new_run_dir(spark, "ingest_spool_stream"))
@@ -145,22 +145,14 @@ def ingest_spool_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     gate_rows = gate_rows.cache()
     I.publish_gate_decisions(gate_rows, state, t.feeds, run)
     live = I.started_feeds(t.feeds, gate_rows).cache()
-    announced = t.file_events.select("event_id", "node", "path")
+    announced = t.file_events.select("node", "path", "event_ts")
+    middle = F.lit(announced.agg(F.percentile_approx("event_ts", 0.5)).first()[0]).cast("timestamp")
+    last, age = t.spool_files.agg(F.max("modification_ts")).first()[0], live.agg(F.max("age_max_s")).first()[0]
+    end = last + timedelta(seconds=(age or 0) + 1) if last else None
+    quiet = spark.createDataFrame([(None, None, end)], announced.schema)
     landing = run.out_dir + "/landing"
-
-    def each(batch: DataFrame, _epoch: int) -> None:
-        files = batch.select(*FILE_KEY).distinct()
-        done = L.read_ledger(spark, run.ledger).select(*FILE_KEY)
-        todo_keys = files.join(done, FILE_KEY, "left_anti")
-        todo = t.spool_files.join(todo_keys, FILE_KEY, "left_semi")
-        archive = I.archive_with_outputs(spark, O.empty_objects(spark), run.out_dir)
-        floors = L.archived_open_times(archive, t.feeds)
-        I.archive_files(todo, live, run, floors=floors)
-
-    def go():
-        # Each micro-batch runs a whole archiving pass, so take a wave at a time.
-        ev = ST.stream_source(spark, landing, announced.schema, files_per_trigger=FILES_PER_WAVE)
-        ST.run_available(ev.writeStream.foreachBatch(each).option("checkpointLocation", run.out_dir + "/checkpoint"))
-
-    _two_waves(announced, landing, "event_id", go)
-    return spark.read.parquet(run.out_dir + "/committed").select(*B.MANIFEST_COLUMNS)
+    for wave in (announced.filter(F.col("event_ts") <= middle), announced.filter(F.col("event_ts") > middle), quiet):
+        wave.coalesce(FILES_PER_WAVE).write.mode("append").parquet(landing)
+        events = ST.stream_source(spark, landing, announced.schema, files_per_trigger=FILES_PER_WAVE)
+        ST.archive_stream(events, t.spool_files, live, run, run.out_dir + "/checkpoint")
+    return spark.read.parquet(run.sealed).select(*B.MANIFEST_COLUMNS)

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from spoolkeeper.functions import names, paths
 from spoolkeeper.operators.archive_reports import object_histogram_datatype, size_histogram
 from spoolkeeper.operators.feeds import FEED_KEY, attach_feed
+from spoolkeeper.plans.ingest import RunPaths, archive_arrivals
 
 FILE_KEY = ["node", "path"]
 
@@ -59,14 +60,36 @@ def stream_source(spark: SparkSession, folder: str, schema, files_per_trigger: i
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
-def run_available(stream_writer) -> None:
-    """Process everything available now, then stop."""
-    q = stream_writer.trigger(availableNow=True).start()
+def run_available(spark: SparkSession, stream_writer) -> None:
+    """Process everything available now, then stop.
+
+    Micro-batches without data are off meanwhile: a stream with timers would
+    run them for ever. Timers then fire with the next data."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        q = stream_writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 
 
+def archive_stream(events: DataFrame, spool_files: DataFrame, live_feeds: DataFrame, run: RunPaths, checkpoint: str) -> None:
+    """Archive announced files as they arrive, one open bundle per KEY.
+
+    The newest ``event_ts`` of a micro-batch is its clock. A row without a path
+    only moves the clock, so that bundles get sealed while no files arrive."""
+
+    def each(batch: DataFrame, step: int) -> None:
+        now = batch.agg(F.max("event_ts")).first()[0]
+        archive_arrivals(batch.filter("path is not null"), spool_files, live_feeds, run, step, F.lit(now).cast("timestamp"))
+
+    run_available(events.sparkSession, events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+
+
 # ---- notifications joined to the listing -------------------------------------
 
 
@@ -78,7 +101,7 @@ def stream_spool(events: DataFrame, spool_files: DataFrame, sink: str, checkpoin
     def each(batch: DataFrame, _epoch: int) -> None:
         merge_new(batch, sink, ["event_id"])
 
-    run_available(enriched.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    run_available(enriched.sparkSession, enriched.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
 def stream_dedupe(events: DataFrame, committed: DataFrame, feeds: DataFrame, sink: str, checkpoint: str) -> None:
@@ -96,7 +119,7 @@ def stream_dedupe(events: DataFrame, committed: DataFrame, feeds: DataFrame, sin
         pending = with_feed.join(committed, FEED_KEY + ["path"], "left_anti").select(*FILE_KEY)
         merge_new(pending, sink, FILE_KEY)
 
-    run_available(ann.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    run_available(ann.sparkSession, ann.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
 def stream_reject_counts(events: DataFrame, routed: DataFrame, seen: str, checkpoint: str) -> None:
@@ -114,7 +137,7 @@ def stream_reject_counts(events: DataFrame, routed: DataFrame, seen: str, checkp
         )
         merge_new(j, seen, FILE_KEY)
 
-    run_available(events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    run_available(events.sparkSession, events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
 def reject_counts_result(spark: SparkSession, seen: str) -> DataFrame:
@@ -131,7 +154,7 @@ def stream_size_histogram(objects: DataFrame, seen: str, checkpoint: str) -> Non
     def each(batch: DataFrame, _epoch: int) -> None:
         merge_new(batch.select("bucket", "name", "size"), seen, ["bucket", "name"])
 
-    run_available(objects.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    run_available(objects.sparkSession, objects.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
 
 
 def size_histogram_result(spark: SparkSession, seen: str) -> DataFrame:
@@ -142,7 +165,7 @@ def size_histogram_result(spark: SparkSession, seen: str) -> DataFrame:
 
 # ---- stateful bundling across micro-batches ------------------------------------------
 
-BUNDLE_STATE = "open_us long, size long, bundle_ts_us long, seq int"
+BUNDLE_STATE = "open_us long, size long, bundle_ts_us long, seq int, seal_at_ms long"
 BUNDLE_EVENTS = (
     "node string, experiment string, datatype string, date date, path string, "
     "bundle_seq int, bundle_ts_us long, event string"
@@ -154,18 +177,25 @@ def _bundle_state_fn(key, pdfs, state):
 
     Emits an ``add`` row per file and a ``seal_age`` / ``seal_size`` row for the
     bundle it closes, exactly once, because the sealed bundle leaves the state
-    in the same update."""
+    in the same update. A timer seals a bundle that has been open for its age
+    when no further file arrives."""
     node, experiment, datatype, date = key
+    seal_at = None
     if state.exists:
-        open_us, size, bts, seq = state.get
+        open_us, size, bts, seq, seal_at = state.get
         is_open = open_us is not None
     else:
         open_us = size = bts = None
         seq = 0
         is_open = False
     rows = []
-    for pdf in pdfs:
-        pdf = pdf.sort_values(["ts_us", "path"], kind="mergesort")
+    if state.hasTimedOut:
+        if is_open:
+            rows.append((node, experiment, datatype, date, None, seq, bts, "seal_age"))
+        state.update((None, None, bts, seq, None))
+    else:
+        now_ms = state.getCurrentProcessingTimeMs()
+        pdf = pd.concat(list(pdfs)).sort_values(["ts_us", "path"], kind="mergesort")
         for t, p, ln, ls, acc, smax, age in zip(
             pdf["ts_us"], pdf["path"], pdf["length"], pdf["line_size"], pdf["accepted"], pdf["size_max"], pdf["age_us"]
         ):
@@ -182,10 +212,12 @@ def _bundle_state_fn(key, pdfs, state):
                 size = 0
                 bts = t if bts is None else max(t, bts + 1)
                 is_open = True
+                seal_at = now_ms + int(age) // 1000
             if acc:
                 size += int(ls) if ls is not None and not pd.isna(ls) else 0
             rows.append((node, experiment, datatype, date, p, seq, bts, "add"))
-    state.update((open_us, size, bts, seq))
+        state.update((open_us, size, bts, seq, seal_at))
+        state.setTimeoutDuration(max(1, seal_at - now_ms))
     yield pd.DataFrame(rows, columns=[c.split()[0] for c in BUNDLE_EVENTS.split(", ")])
 
 
@@ -201,7 +233,7 @@ def stream_bundles(files: DataFrame, sink: str, checkpoint: str) -> None:
         (F.col("age_max_s") * 1_000_000).alias("age_us"),
     )
     out = rows.groupBy("node", "experiment", "datatype", "date").applyInPandasWithState(
-        _bundle_state_fn, BUNDLE_EVENTS, BUNDLE_STATE, "append", GroupStateTimeout.NoTimeout
+        _bundle_state_fn, BUNDLE_EVENTS, BUNDLE_STATE, "append", GroupStateTimeout.ProcessingTimeTimeout
     )
     out = out.withColumn("bundle_ts", F.timestamp_micros("bundle_ts_us")).withColumn(
         "bundle_id", F.concat(names.date_dirs(F.col("date")), F.lit("/"), names.bundle_ts_text(F.col("bundle_ts")))
@@ -210,4 +242,4 @@ def stream_bundles(files: DataFrame, sink: str, checkpoint: str) -> None:
     def each(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/epoch={epoch}")
 
-    run_available(out.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))
+    run_available(out.sparkSession, out.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint))

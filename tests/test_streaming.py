@@ -3,11 +3,13 @@
 import datetime as dt
 import json
 import os
+import time
 
 from helpers import NODE, T0, feed, feeds_df, spool_df, spool_row
 from pyspark.sql import functions as F
 
 from spoolkeeper.operators import bundles as B
+from spoolkeeper.plans.ingest import RunPaths, archive_arrivals
 from spoolkeeper.streaming import streams as ST
 
 D = "/var/spool/exp1/foo1/2022/11/09"
@@ -58,3 +60,45 @@ def test_stream_dedupe_has_no_repeats_across_restarts(spark, tmp_dir):
         ST.stream_dedupe(ST.stream_source(spark, landing, schema), committed, f, sink, ckpt)
     rows = ST.read_table(spark, sink, "node string, path string").collect()
     assert sorted(r["path"] for r in rows) == sorted(f"{D}/f{i}.json" for i in range(7))
+
+
+def _at(seconds):
+    return T0 + dt.timedelta(seconds=seconds)
+
+
+def test_archiving_keeps_a_bundle_open_until_it_is_full_or_old(spark, tmp_dir):
+    files, live, run = _files(spark, 12), feeds_df(spark, feed(size_max=1500, age_max_s=400)), RunPaths(tmp_dir)
+    schema = "node string, path string, event_ts timestamp"
+    notified = [(NODE, f"{D}/u{i:03d}.json", _at(50 * i + 1)) for i in range(12)]
+    landing = os.path.join(tmp_dir, "landing")
+
+    def arrive(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = ST.stream_source(spark, landing, spark.createDataFrame([], schema).schema)
+        ST.archive_stream(stream, files, live, run, os.path.join(tmp_dir, "checkpoint"))
+        return spark.read.parquet(run.sealed).select(*B.MANIFEST_COLUMNS).collect()
+
+    assert arrive(notified[:3]) == []
+    arrive(notified[3:])
+    done = arrive([(None, None, _at(5000))])
+    want = B.plan_bundles(files, live).manifest().collect()
+    assert sorted((r.bundle_id, r.filenames) for r in want) == sorted(
+        (r.bundle_id, r.filenames) for r in spark.read.parquet(run.sealed).collect()
+    )
+    assert len(want) > 1 and {r.seal_reason for r in done} <= {"size", "age"}
+    # Announced again much later, and a step repeated as after a failure: nothing is added or renamed.
+    assert sorted(arrive(notified[:2] + [(None, None, _at(90000))])) == sorted(done)
+    again = spark.createDataFrame(notified[3:], schema)
+    archive_arrivals(again, files, live, run, 1, F.lit(_at(551)).cast("timestamp"))
+    assert sorted(spark.read.parquet(run.sealed).select(*B.MANIFEST_COLUMNS).collect()) == sorted(done)
+
+
+def test_idle_bundle_is_sealed_once_by_its_timer(spark, tmp_dir):
+    files = B.assignable_files(_files(spark, 2), feeds_df(spark, feed(size_max=600, age_max_s=1))).drop("payload")
+    landing, sink, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "sink", "ck"))
+    for wave in (f"{D}/u000.json", f"{D}/none.json", f"{D}/none.json"):  # the last two match no file
+        spark.createDataFrame([(NODE, wave)], "node string, path string").coalesce(1).write.mode("append").parquet(landing)
+        stream = ST.stream_source(spark, landing, spark.createDataFrame([], "node string, path string").schema)
+        ST.stream_bundles(stream.join(files, ["node", "path"]), sink, ckpt)
+        time.sleep(1.5)
+    assert sorted(r.event for r in spark.read.parquet(sink).collect()) == ["add", "seal_age"]
