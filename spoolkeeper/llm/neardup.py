@@ -8,7 +8,12 @@ bucket. In each bucket only a centre can be paired with the others, so pairs
 stay in proportion to the documents. At first each set meets the one centre
 with which it shares most buckets. Pairs are confirmed on full sets. Rounds with
 more centres and all their pairs follow, between sets that are not connected
-yet, until such a round confirms nothing new.
+yet, until such a round confirms hardly anything.
+
+Centres join large groups cheaply, but can miss a few linked sets among many
+that only share a passage. So the sets of all buckets that still hold several
+groups are then compared by their rarest shingles: two linked sets must have one
+of these in common, wherever they are.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from spoolkeeper.llm.textkit import Block, mix, prepare, scratch_table, text_of,
 ROWS, BANDS = 6, 32
 BINS = ROWS * BANDS
 CENTRES = 4
+SLOT_BITS = 21
+BLOCK_ROWS = 500
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 
@@ -100,6 +107,87 @@ def _merge(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return rows.join(merge, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
+def _confirm(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups ``ca`` and ``cb`` of those pairs ``a``, ``b`` whose full sets are alike."""
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
+    sets = scratch_table(_sets_of(sketched, wanted), "sets")
+    full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
+    return scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
+
+
+def _sets_of(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
+    return sketched.select("node", "shingles").join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
+
+
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How often shingles occur, added up by the first ``SLOT_BITS`` bits of their hashes."""
+
+    def count(batches):
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for x in batch.column(0):
+                np.add.at(total, np.frombuffer(x.as_buffer(), "<u4") >> (32 - SLOT_BITS), 1)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"slot": some.astype(np.int32), "c": total[some]})
+
+    found = sets.select("shingles").mapInArrow(count, "slot int, c long").groupBy("slot").agg(F.sum("c").alias("c")).filter("c > 1").toArrow()
+    out = np.ones(1 << SLOT_BITS, np.uint32)
+    out[found["slot"].to_numpy()] = np.minimum(found["c"].to_numpy(), 2**32 - 1)
+    return out
+
+
+def _rarest(counts, percent: int):
+    """The shingles, rarest first, of which a set shares at least one with every set that is alike."""
+
+    def run(sets: pa.Array) -> pa.Array:
+        table, ends, out = counts.value, [0], []
+        for x in sets:
+            x = np.frombuffer(x.as_buffer(), "<u4")
+            order = table[x >> (32 - SLOT_BITS)].astype(np.uint64) << np.uint64(32) | x
+            out.append(np.sort(order)[: len(x) - -(-percent * len(x) // 100) + 1].astype(np.uint32))
+            ends.append(ends[-1] + len(out[-1]))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(out).view(np.int32) if out else [], pa.int32()))
+
+    run.__annotations__ = {"sets": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<int>")
+
+
+def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets from different groups that can be alike, among the buckets that hold several groups.
+
+    In any fixed order of the shingles, the first one that two sets share
+    bounds what they can share in all; ordered by frequency, common passages
+    come last and pair nothing. The smaller set of a pair has to have that
+    shingle even earlier than the larger one.
+    """
+    spark = sketched.sparkSession
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("bucket")
+    nodes = scratch_table(members.join(mixed, "bucket").select("node", "n", "component").distinct(), "open-sets")
+    sets = scratch_table(_sets_of(sketched, nodes.select("node")), "sets")
+    counts = spark.sparkContext.broadcast(_slot_counts(sets))
+    rows = sets.select("node", _rarest(counts, percent)("shingles").alias("s")).join(nodes, "node").select("node", "n", "component", F.posexplode("s").alias("at", "shingle"))
+    rows = scratch_table(rows, "rarest")
+
+    # The largest group of each shingle is kept apart, so that its sets are never compared with each other.
+    sizes = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("c"))
+    sizes = sizes.groupBy("shingle").agg(F.max(F.struct("c", "component")).alias("top"), F.sum("c").alias("c")).filter("c > top.c")
+    blocks = [F.ceil(c / BLOCK_ROWS).cast("int") for c in (F.col("c") - F.col("top.c"), F.col("top.c"))]
+    sizes = sizes.select("shingle", F.col("top.component").alias("top"), blocks[0].alias("b0"), blocks[1].alias("b1"))
+    rows = scratch_table(rows.join(sizes, "shingle").withColumn("in_top", F.col("component") == F.col("top")).drop("top"), "rarest-shared")
+    large = rows.withColumn("block", F.when(F.col("in_top"), -1 - F.pmod(F.hash("node"), "b1")).otherwise(F.pmod(F.hash("node"), "b0")))
+    large = large.select("shingle", "block", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("at").alias("bat"), F.col("component").alias("cb"))
+    small = rows.filter((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
+    small = small.withColumn("block", F.explode(F.sequence(F.when(F.col("in_top"), 0).otherwise(-F.col("b1")), F.col("b0") - 1)))
+    small = small.select("shingle", "block", F.col("node").alias("a"), "n", "at", F.col("component").alias("ca"))
+    pairs = small.join(large, ["shingle", "block"]).filter(
+        (F.col("ca") != F.col("cb"))
+        & ((F.col("n") < F.col("bn")) | ((F.col("n") == F.col("bn")) & (F.col("a") < F.col("b"))))
+        & (100 * F.col("n") >= percent * F.col("bn"))
+        & ((100 + percent) * F.least(F.col("n") - F.col("at"), F.col("bn") - F.col("bat")) >= percent * (F.col("n") + F.col("bn")))
+    )
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "ca", "cb").distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: ``key``, n_shingles, component_id and kept.
 
@@ -109,7 +197,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     with that key is kept. Texts that are null or have no word are linked with
     nothing. Equal sets count as one node, whatever their number. Rows with a
     null key take part but are never chosen, unless no other row is there:
-    then they are kept. A pair just at the limit shares no bucket with a
+    then they are kept. A set that shares no bucket with others is not compared; a pair just at the limit shares no bucket with a
     probability of about 0.0001.
     """
     prepare(docs.sparkSession)
@@ -139,17 +227,20 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         if pairs.isEmpty():
             break
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-        sets = scratch_table(sketched.select("node", "shingles").join(wanted, "node").groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
-        full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-        found = scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
+        found = _confirm(pairs, sketched, percent)
         turn += 1
-        if not found.isEmpty():
+        links = found.count()
+        if links:
             # Groups found so far are single nodes here; the merges are applied one after the other.
             merges.append(scratch_table(connected_components(found), "merges"))
             members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
-        elif turn > 1:
+        if turn > 1 and 100 * links <= pairs.count():
             break
+    pairs = _pairs_by_rarest(members, sketched, percent)
+    pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+    found = _confirm(pairs, sketched, percent)
+    if not found.isEmpty():
+        merges.append(scratch_table(connected_components(found), "merges"))
 
     named = sketched.select("id", "n_shingles", "node")
     for merge in merges:

@@ -74,6 +74,15 @@ def test_near_copies_match_brute_force(docs, texts, none):
     assert neardup.near_duplicates(none).count() == 0
 
 
+def test_near_copies_are_found_behind_a_common_passage(spark):
+    # Made-up words: each of four passages is shared by 12,000 texts, and only two of these have so little else that they are near copies.
+    own = F.expr("transform(sequence(1, if(id < 8, 10, 30)), k -> hex(xxhash64(k, id)))")
+    passage = F.expr("transform(sequence(1, 100), k -> concat('w', k, '-', id % 4))")
+    docs = spark.range(48_000).repartition(8).select(F.col("id").alias("doc_id"), F.concat_ws(" ", passage, own).alias("text"))
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(docs, width=2).filter("not kept").collect()}
+    assert got == {4: 0, 5: 1, 6: 2, 7: 3}
+
+
 def test_encoding_agrees_with_the_library(docs, texts, none):
     from tokenizers import Tokenizer
 
