@@ -10,7 +10,7 @@ repeated passages come first.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spoolkeeper.llm.textkit import Block, lines, prepare, repeats, scratch_table, text_of, text_udf, tokenizer_path, windows, with_struct, words
@@ -124,32 +124,34 @@ def measure_fertility(docs: DataFrame, text: str = "text", vocabulary: str | Non
     return with_struct(docs, text_udf(measure, COLUMNS)(text_of(text)), [c.split()[0] for c in COLUMNS.split(", ")])
 
 
-def apply_rules(docs: DataFrame, text: str = "text", group: str = "lang", min_words: int = 10, max_repeat_percent: int = 20, width: float = 6.0, min_tokens: int = 50) -> DataFrame:
+def apply_rules(docs: DataFrame, text: str = "text", group: str = "lang", min_words: int = 10, max_repeat_percent: int = 20, width: float = 6.0, width_below: float = 2.5) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to every row; the text itself is left out.
 
     A document fails the base rules with fewer than ``min_words`` words or over
-    ``max_repeat_percent`` of its words in repeated passages. Of the others,
-    those with at least ``min_tokens`` tokens also fail when characters per
-    token or entropy lie further from the median of their ``group`` (null is a
-    group) than ``width`` times the distance between the quartiles, or when
-    byte fallback lies that far above it; texts under 400 tokens vary more and
-    get wider bands. Entropy is compared relative to
-    that of as many different tokens, since it grows with length.
+    ``max_repeat_percent`` of its words in repeated passages. The others also
+    fail when a measure lies too far from the median of their ``group`` (null
+    is a group), counted in distances between the quartiles: characters per
+    token more than ``width_below`` under it, as in texts full of symbols, or
+    ``width`` above; entropy more than ``width`` to either side; byte fallback
+    more than ``width`` above. Texts under 400 tokens vary more and get wider
+    bands. Entropy is compared relative to that of as many different tokens,
+    since it grows with length.
     """
     measured = scratch_table(measure_fertility(docs, text).drop(text), "fertility")
     relative = F.col("token_entropy") / F.log2(F.greatest(F.col("n_tokens"), F.lit(2)))
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = measured.withColumns({"_relative": relative, "base_failed": base})
     judged = ("chars_per_token", "fallback_share", "_relative")
-    fit = measured.filter((F.col("n_tokens") >= min_tokens) & ~F.col("base_failed"))
-    bands = fit.groupBy(F.col(group).alias("_group")).agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_q_{c}") for c in judged])
+    bands = measured.filter(~F.col("base_failed")).groupBy(F.col(group).alias("_group")).agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 1000).alias(f"_q_{c}") for c in judged])
     banded = measured.join(bands, F.col(group).eqNullSafe(F.col("_group")), "left")
+    looser = F.greatest(F.lit(1.0), F.sqrt(400 / F.greatest("n_tokens", F.lit(1))))
 
-    def far(c: str, least: float, below: bool = True):
+    def beyond(c: str, sign: int, times: float, least: Column):
         q = F.col(f"_q_{c}")
-        reach = F.greatest((q[2] - q[0]) * width, F.lit(least)) * F.greatest(F.lit(1.0), F.sqrt(400 / F.greatest("n_tokens", F.lit(1))))
-        return (F.col(c) > q[1] + reach) | (F.lit(below) & (F.col(c) < q[1] - reach))
+        return sign * (F.col(c) - q[1]) > F.greatest((q[2] - q[0]) * times, least) * looser
 
-    odd = far("chars_per_token", 0.5) | far("fallback_share", 0.1, below=False) | far("_relative", 0.1)
-    rejected = (F.col("n_tokens") >= min_tokens) & F.coalesce(odd, F.lit(False))
-    return banded.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("_group", "_relative", *[f"_q_{c}" for c in judged])
+    # Where most texts of a group are copies, the quartiles coincide: a hundredth of the median then counts as their distance.
+    least = F.col("_q_chars_per_token")[1] / 100
+    odd = beyond("chars_per_token", -1, width_below, least * width_below) | beyond("chars_per_token", 1, width, least * width)
+    odd = odd | beyond("fallback_share", 1, width, F.lit(0.1)) | beyond("_relative", 1, width, F.lit(0.1)) | beyond("_relative", -1, width, F.lit(0.1))
+    return banded.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).drop("_group", "_relative", *[f"_q_{c}" for c in judged])

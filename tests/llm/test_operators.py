@@ -117,6 +117,16 @@ def test_scores_and_rules_on_odd_rows(docs, texts, none):
     assert ruled[0]["kept"] and not ruled[33]["kept"] and ruled[33]["n_words"] == 0 and len(ruled) == len(texts)
 
 
+def test_bands_reject_symbols_between_words(spark):
+    # Made up for the test: random prose, with a symbol after every fifth word of the first five texts.
+    draw = random.Random(4)
+    vocabulary = "the river runs past old houses and a small garden where children read long books about winter storms while their mother writes letters to friends in another country".split()
+    texts = [[w + " |" * (i < 5 and k % 5 == 0) for k, w in enumerate(draw.choices(vocabulary, k=400))] for i in range(30)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    ruled = fertility.apply_rules(docs).filter("not base_failed").collect()
+    assert len(ruled) == 30 and {r["doc_id"] for r in ruled if not r["kept"]} == set(range(5))
+
+
 def test_classifiers(spark, docs, none):
     # Made up for the test: one invented insult marks the toxic texts, symbols the poor ones.
     plain = docs.filter("doc_id < 30").select("doc_id", "text")
