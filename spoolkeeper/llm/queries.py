@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, neardup, quality, toxicity
+from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, neardup, quality, toxicity, whitening
 from spoolkeeper.llm.textkit import crc_remainder
 
 
@@ -73,3 +73,21 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies by two-word shingles."""
     return neardup.near_duplicates(documents(spark, data_dir, "doc_id", "text"), width=2)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the four strongest whitened components."""
+    rows = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    model, distinct = whitening.fit_whitener(rows, components=4)
+    error = whitening.identity_error(model, distinct)
+    shares = [] if model is None else [float(v) / model.total_variance for v in model.variances]
+    out = whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return out.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
