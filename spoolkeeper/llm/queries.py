@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, neardup, quality, toxicity, whitening
+from spoolkeeper.llm import bpe, exactdedup, fertility, langid, lm, mixing, neardup, personal, quality, toxicity, whitening
 from spoolkeeper.llm.textkit import crc_remainder
 
 
@@ -91,3 +91,10 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data and the words that disclose it."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    protected = personal.protect(docs, personal.disclosing_terms(docs)).select("doc_id", "spans")
+    return personal.span_counts(protected)
