@@ -22,7 +22,9 @@ from spoolkeeper.llm.textkit import SPACE, Block, prepare, text_of, text_udf, to
 
 CHUNK_BITS = 8
 GEAR = np.random.default_rng(77).integers(0, 2**32, 256, dtype=np.uint32)
-ASCII_SPACE = b" \t\n\r\x0b\x0c"
+BLOCK_BYTES = 1 << 20
+# What an entry of a dictionary takes besides the bytes of its key and value.
+ENTRY_BYTES = 170
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
@@ -33,42 +35,60 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(h >> np.uint32(32 - CHUNK_BITS) == 0) + 1
 
 
+class Recent:
+    """Values by key, of which those used least lately go once all take more than a number of bytes."""
+
+    def __init__(self, max_bytes: int):
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+        self.size, self.half = 0, max_bytes // 2
+
+    def get(self, key: bytes) -> bytes | None:
+        value = self.young.get(key)
+        if value is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key: bytes, value: bytes) -> None:
+        self.size += len(key) + len(value) + ENTRY_BYTES
+        if self.size > self.half:
+            self.young, self.old, self.size = {}, self.young, 0
+        self.young[key] = value
+
+
 class Reuse:
-    """Encodings of words and chunks that this process has met, within a bound of entries."""
+    """The vocabulary, and token ids of words and chunks that this process has met."""
 
-    def __init__(self, path: str, max_words: int = 800_000, max_chunks: int = 60_000):
+    def __init__(self, path: str, word_bytes: int = 96 << 20, chunk_bytes: int = 24 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.words: dict[bytes, tuple[bytes, bytes]] = {}
-        self.chunks: dict[bytes, tuple[bytes, bytes]] = {}
-        self.max_words, self.max_chunks = max_words, max_chunks
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words that are not known yet, all in one call."""
-        new = [w for w in words if w not in self.words]
-        if len(self.words) + len(new) > self.max_words:
-            self.words.clear()
-            new = list(words)
-        for lo in range(0, len(new), 20_000):
-            part = new[lo : lo + 20_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)]
-            texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            self.words.update({w: (np.array(i, "<u4").tobytes(), t.encode()) for w, i, t in zip(part, ids, texts)})
-
-    def join(self, words: list[bytes]) -> tuple[bytes, bytes]:
-        """Token ids and decoded text of words in a row."""
-        found = [self.words[w] for w in words]
-        return b"".join([f[0] for f in found]), b" ".join([f[1] for f in found if f[0]])
+        self.tokens = [(self.tokenizer.id_to_token(k) or "").encode() for k in range(self.tokenizer.get_vocab_size())]
+        self.words, self.chunks = Recent(word_bytes), Recent(chunk_bytes)
+
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Token ids of each word; those not known yet are encoded a few thousand per call."""
+        found = {w: self.words.get(w) for w in words}
+        new = [w for w, ids in found.items() if ids is None]
+        for lo in range(0, len(new), 5_000):
+            part = new[lo : lo + 5_000]
+            for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
+                found[w] = np.array(e.ids, "<u4").tobytes()
+                self.words.put(w, found[w])
+        return found
+
+    def decode(self, ids: bytes) -> bytes:
+        """Tokens joined by spaces."""
+        return b" ".join([self.tokens[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
 def encode_block(block: Block, reuse: Reuse) -> tuple[list[bytes], list[bytes]]:
     """Ids (little-endian unsigned 32-bit) and decoded text of each document."""
     data, blank = block.data.tobytes(), np.flatnonzero(SPACE[block.data])
-    documents, new = [], {}
+    documents, found, new = [], {}, {}
     for lo, hi in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
         at = cuts(block.data[lo:hi]) + lo
         # A broken word reaches from the last white space before a cut to the first one after it.
@@ -83,43 +103,51 @@ def encode_block(block: Block, reuse: Reuse) -> tuple[list[bytes], list[bytes]]:
         parts.append(data[done:hi])
         documents.append(parts)
         for part in parts:
-            if part not in reuse.chunks and part not in new:
-                new[part] = part.split()
-    reuse.learn({w for words in new.values() for w in words})
-    made = {part: reuse.join(words) for part, words in new.items()}
-    out = [[made.get(p) or reuse.chunks[p] for p in parts] for parts in documents]
-    if len(reuse.chunks) + len(made) > reuse.max_chunks:
-        reuse.chunks.clear()
-    reuse.chunks.update(list(made.items())[: reuse.max_chunks])
-    return [b"".join([i for i, _ in d]) for d in out], [b" ".join([t for i, t in d if i]) for d in out]
+            if part not in found and part not in new:
+                ids = reuse.chunks.get(part)
+                if ids is None:
+                    new[part] = part.split()
+                else:
+                    found[part] = ids
+    words = reuse.encode_words({w for some in new.values() for w in some})
+    for part, some in new.items():
+        found[part] = b"".join([words[w] for w in some])
+        reuse.chunks.put(part, found[part])
+    ids = [b"".join([found[p] for p in parts]) for parts in documents]
+    return ids, [reuse.decode(i) for i in ids]
 
 
 _loaded: dict[str, Reuse] = {}
 
 
-def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None = None, digests: bool = False) -> DataFrame:
+def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None = None, digests: tuple[str, ...] = ()) -> DataFrame:
     """Encode every whole text, and decode the ids again.
 
     Adds ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers) and
-    ``decoded``; with ``digests``, hex SHA-256 sums ``ids_sha256`` and
-    ``decoded_sha256`` in place of the two, so that only these leave the
-    worker. Such columns of ``docs`` are replaced. Null and empty texts have no
+    ``decoded``. Those of the two that ``digests`` names are replaced by their
+    hex SHA-256 sums, ``ids_sha256`` and ``decoded_sha256``, so that only these
+    leave the worker. Such columns of ``docs`` are replaced. Null and empty texts have no
     tokens. ``vocabulary`` is a tokenizer file whose words never cross white
     space and whose decoding joins tokens by spaces (by default
     word_bpe_49k.json in TOKENIZER_DIR); every executor must see it.
     """
     prepare(docs.sparkSession)
     path = vocabulary or tokenizer_path(None, "word_bpe_49k.json")
+    kinds = {"ids": "binary", "decoded": "string"}
+    fields = {f"{k}_sha256" if k in digests else k: "string" if k in digests else kind for k, kind in kinds.items()}
 
     def encode(block: Block) -> dict:
         if path not in _loaded:
             _loaded[path] = Reuse(path)
-        ids, decoded = encode_block(block, _loaded[path])
-        counts = np.array([len(i) // 4 for i in ids], np.int64)
-        if digests:
-            return {"n_tokens": counts} | {k: pa.array([hashlib.sha256(x).hexdigest() for x in v]) for k, v in (("ids_sha256", ids), ("decoded_sha256", decoded))}
-        return {"n_tokens": counts, "ids": pa.array(ids, pa.binary()), "decoded": pa.array([d.decode() for d in decoded])}
-
-    names = ("ids_sha256 string", "decoded_sha256 string") if digests else ("ids binary", "decoded string")
-    schema = ", ".join(("n_tokens long", *names))
-    return with_struct(docs, text_udf(encode, schema)(text_of(text)), [c.split()[0] for c in schema.split(", ")])
+        made = encode_block(block, _loaded[path])
+        out = {"n_tokens": np.array([len(i) // 4 for i in made[0]], np.int64)}
+        for (name, kind), source, values in zip(fields.items(), kinds, made):
+            if source in digests:
+                values = [hashlib.sha256(v).hexdigest() for v in values]
+            elif kind == "string":
+                values = [v.decode() for v in values]
+            out[name] = pa.array(values, pa.string() if kind == "string" else pa.binary())
+        return out
+
+    schema = ", ".join(["n_tokens long", *[f"{name} {kind}" for name, kind in fields.items()]])
+    return with_struct(docs, text_udf(encode, schema, BLOCK_BYTES)(text_of(text)), ["n_tokens", *fields])

@@ -31,6 +31,7 @@ BINS = ROWS * BANDS
 CENTRES = 4
 SLOT_BITS = 21
 BLOCK_ROWS = 500
+BLOCK_BYTES = 1 << 20
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 
@@ -84,7 +85,7 @@ def _sketch(width: int):
         # The upper halves are the set for the exact comparison: 32 bits tell the shingles of two texts apart.
         return {"n_shingles": sizes, "node": name, "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), "shingles": pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary())}
 
-    return text_udf(run, "n_shingles long, node long, bands array<long>, shingles binary")
+    return text_udf(run, "n_shingles long, node long, bands array<long>, shingles binary", BLOCK_BYTES)
 
 
 def _alike(percent: int):
@@ -107,16 +108,20 @@ def _merge(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return rows.join(merge, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def _confirm(pairs: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+def _confirm(pairs: DataFrame, sketched: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links between the groups ``ca`` and ``cb`` of those pairs ``a``, ``b`` whose full sets are alike."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = scratch_table(_sets_of(sketched, wanted), "sets")
+    sets = _sets_of(sketched, rows, wanted)
     full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
     return scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
 
 
-def _sets_of(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
-    return sketched.select("node", "shingles").join(nodes, "node").groupBy("node").agg(F.first("shingles").alias("shingles"))
+def _sets_of(sketched: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The shingles of each node, read from the one row in ``rows`` that stands for it.
+
+    That row is looked up first, so no other set is moved; a short list of rows is sent to the sets instead."""
+    wanted = scratch_table(nodes.join(rows, "node"), "wanted-rows")
+    return scratch_table(sketched.select("row", "shingles").join(wanted, "row").select("node", "shingles"), "sets")
 
 
 def _slot_counts(sets: DataFrame) -> np.ndarray:
@@ -152,7 +157,7 @@ def _rarest(counts, percent: int):
     return F.arrow_udf(run, "array<int>")
 
 
-def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different groups that can be alike, among the buckets that hold several groups.
 
     In any fixed order of the shingles, the first one that two sets share
@@ -163,20 +168,20 @@ def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, percent: int) -> D
     spark = sketched.sparkSession
     mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("bucket")
     nodes = scratch_table(members.join(mixed, "bucket").select("node", "n", "component").distinct(), "open-sets")
-    sets = scratch_table(_sets_of(sketched, nodes.select("node")), "sets")
+    sets = _sets_of(sketched, rows, nodes.select("node"))
     counts = spark.sparkContext.broadcast(_slot_counts(sets))
-    rows = sets.select("node", _rarest(counts, percent)("shingles").alias("s")).join(nodes, "node").select("node", "n", "component", F.posexplode("s").alias("at", "shingle"))
-    rows = scratch_table(rows, "rarest")
+    rare = sets.select("node", _rarest(counts, percent)("shingles").alias("s")).join(nodes, "node").select("node", "n", "component", F.posexplode("s").alias("at", "shingle"))
+    rare = scratch_table(rare, "rarest")
 
     # The largest group of each shingle is kept apart, so that its sets are never compared with each other.
-    sizes = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("c"))
+    sizes = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("c"))
     sizes = sizes.groupBy("shingle").agg(F.max(F.struct("c", "component")).alias("top"), F.sum("c").alias("c")).filter("c > top.c")
     blocks = [F.ceil(c / BLOCK_ROWS).cast("int") for c in (F.col("c") - F.col("top.c"), F.col("top.c"))]
     sizes = sizes.select("shingle", F.col("top.component").alias("top"), blocks[0].alias("b0"), blocks[1].alias("b1"))
-    rows = scratch_table(rows.join(sizes, "shingle").withColumn("in_top", F.col("component") == F.col("top")).drop("top"), "rarest-shared")
-    large = rows.withColumn("block", F.when(F.col("in_top"), -1 - F.pmod(F.hash("node"), "b1")).otherwise(F.pmod(F.hash("node"), "b0")))
+    rare = scratch_table(rare.join(sizes, "shingle").withColumn("in_top", F.col("component") == F.col("top")).drop("top"), "rarest-shared")
+    large = rare.withColumn("block", F.when(F.col("in_top"), -1 - F.pmod(F.hash("node"), "b1")).otherwise(F.pmod(F.hash("node"), "b0")))
     large = large.select("shingle", "block", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("at").alias("bat"), F.col("component").alias("cb"))
-    small = rows.filter((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
+    small = rare.filter((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
     small = small.withColumn("block", F.explode(F.sequence(F.when(F.col("in_top"), 0).otherwise(-F.col("b1")), F.col("b0") - 1)))
     small = small.select("shingle", "block", F.col("node").alias("a"), "n", "at", F.col("component").alias("ca"))
     pairs = small.join(large, ["shingle", "block"]).filter(
@@ -202,8 +207,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     """
     prepare(docs.sparkSession)
     sketched = docs.select(F.col(key).alias("id"), _sketch(width)(text_of(text)).alias("s")).select("id", "s.*")
-    sketched = scratch_table(sketched, "shingles")
-    one = sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    sketched = scratch_table(sketched.withColumn("row", F.monotonically_increasing_id()), "shingles")
+    rows = scratch_table(sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")), "rows")
+    one = sketched.select("row", F.col("n_shingles").alias("n"), "bands").join(rows, "row")
     members = scratch_table(one.select("node", "n", F.explode("bands").alias("bucket")), "buckets")
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("bucket")
     members = scratch_table(members.join(shared, "bucket"), "shared-buckets").withColumn("component", F.col("node"))
@@ -227,7 +233,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         if pairs.isEmpty():
             break
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        found = _confirm(pairs, sketched, percent)
+        found = _confirm(pairs, sketched, rows, percent)
         turn += 1
         links = found.count()
         if links:
@@ -236,9 +242,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
             members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
         if turn > 1 and 100 * links <= pairs.count():
             break
-    pairs = _pairs_by_rarest(members, sketched, percent)
+    pairs = _pairs_by_rarest(members, sketched, rows, percent)
     pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = _confirm(pairs, sketched, percent)
+    found = _confirm(pairs, sketched, rows, percent)
     if not found.isEmpty():
         merges.append(scratch_table(connected_components(found), "merges"))
 

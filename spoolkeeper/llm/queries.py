@@ -55,7 +55,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's encoding and of its decoding."""
-    return bpe.encode_decode(documents(spark, data_dir, "doc_id", "text"), digests=True).drop("text")
+    return bpe.encode_decode(documents(spark, data_dir, "doc_id", "text"), digests=("ids", "decoded")).drop("text")
 
 
 def fertility_rules(spark: SparkSession, data_dir: str) -> DataFrame:

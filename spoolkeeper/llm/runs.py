@@ -29,6 +29,7 @@ COVER = np.array([0, 1, 4, 14, 16])
 # For each difference of two positions: a cover member so that the other position falls on one as well.
 PARTNER = np.array([next(c for c in COVER if (c + d) % MODULUS in COVER) for d in range(MODULUS)])
 QUERIES = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 
 class CommonPrefix:
@@ -185,7 +186,7 @@ def mark_runs(docs: DataFrame, text: str = "text", least: int = 12) -> DataFrame
     empty text. Columns with the two names are replaced.
     """
     prepare(docs.sparkSession)
-    made = text_udf(lambda block: _runs_of_block(block, least), "runs array<struct<start:long,length:long,period:long>>, collapsed string")
+    made = text_udf(lambda block: _runs_of_block(block, least), "runs array<struct<start:long,length:long,period:long>>, collapsed string", BLOCK_BYTES)
     return with_struct(docs, made(text_of(text)), ["runs", "collapsed"])
 
 
