@@ -7,7 +7,6 @@ sources are mixed to their target weights, and the rest is encoded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spoolkeeper.llm import bpe, exactdedup, mixing, neardup, toxicity
 from spoolkeeper.llm.queries import documents, training_labels
@@ -37,7 +36,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of the decoded text."""
-    return bpe.encode_decode(docs).withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).select("doc_id", "source", "n_tokens", "ids", "decoded_sha256")
+    return bpe.encode_decode(docs, digests=("decoded",)).select("doc_id", "source", "n_tokens", "ids", "decoded_sha256")
 
 
 STAGES = [
