@@ -22,7 +22,6 @@ from spoolkeeper.llm.textkit import SPACE, Block, prepare, text_of, text_udf, to
 
 CHUNK_BITS = 8
 GEAR = np.random.default_rng(77).integers(0, 2**32, 256, dtype=np.uint32)
-BLOCK_BYTES = 1 << 20
 # What an entry of a dictionary takes besides the bytes of its key and value.
 ENTRY_BYTES = 170
 
@@ -150,4 +149,4 @@ def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None =
         return out
 
     schema = ", ".join(["n_tokens long", *[f"{name} {kind}" for name, kind in fields.items()]])
-    return with_struct(docs, text_udf(encode, schema, BLOCK_BYTES)(text_of(text)), ["n_tokens", *fields])
+    return with_struct(docs, text_udf(encode, schema)(text_of(text)), ["n_tokens", *fields])

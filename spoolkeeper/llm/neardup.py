@@ -7,8 +7,8 @@ Groups of six values form 32 bands, and sets that agree in a band share a
 bucket. In each bucket only a centre can be paired with the others, so pairs
 stay in proportion to the documents. At first each set meets the one centre
 with which it shares most buckets. Pairs are confirmed on full sets. Rounds with
-more centres and all their pairs follow, between sets that are not connected
-yet, until such a round confirms hardly anything.
+more centres follow, in which each set meets a few, between sets that are not
+connected yet, until such a round confirms hardly anything.
 
 Centres join large groups cheaply, but can miss a few linked sets among many
 that only share a passage. So the sets of all buckets that still hold several
@@ -31,7 +31,6 @@ BINS = ROWS * BANDS
 CENTRES = 4
 SLOT_BITS = 21
 BLOCK_ROWS = 500
-BLOCK_BYTES = 1 << 20
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
 
@@ -85,7 +84,7 @@ def _sketch(width: int):
         # The upper halves are the set for the exact comparison: 32 bits tell the shingles of two texts apart.
         return {"n_shingles": sizes, "node": name, "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), "shingles": pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary())}
 
-    return text_udf(run, "n_shingles long, node long, bands array<long>, shingles binary", BLOCK_BYTES)
+    return text_udf(run, "n_shingles long, node long, bands array<long>, shingles binary")
 
 
 def _alike(percent: int):
@@ -119,8 +118,9 @@ def _confirm(pairs: DataFrame, sketched: DataFrame, rows: DataFrame, percent: in
 def _sets_of(sketched: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The shingles of each node, read from the one row in ``rows`` that stands for it.
 
-    That row is looked up first, so no other set is moved; a short list of rows is sent to the sets instead."""
-    wanted = scratch_table(nodes.join(rows, "node"), "wanted-rows")
+    That row is looked up first. Spark makes a Bloom filter of the wanted rows and drops most other sets in the scan;
+    it does so only for a side with a filter of its own."""
+    wanted = scratch_table(nodes.join(rows, "node"), "wanted-rows").filter("row >= 0")
     return scratch_table(sketched.select("row", "shingles").join(wanted, "row").select("node", "shingles"), "sets")
 
 
@@ -206,13 +206,16 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     probability of about 0.0001.
     """
     prepare(docs.sparkSession)
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1m")
     sketched = docs.select(F.col(key).alias("id"), _sketch(width)(text_of(text)).alias("s")).select("id", "s.*")
     sketched = scratch_table(sketched.withColumn("row", F.monotonically_increasing_id()), "shingles")
     rows = scratch_table(sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")), "rows")
     one = sketched.select("row", F.col("n_shingles").alias("n"), "bands").join(rows, "row")
     members = scratch_table(one.select("node", "n", F.explode("bands").alias("bucket")), "buckets")
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("bucket")
-    members = scratch_table(members.join(shared, "bucket"), "shared-buckets").withColumn("component", F.col("node"))
+    # A short hash is enough to leave out buckets with a single set: few of these slip through.
+    shared = members.groupBy(F.hash("bucket").alias("h")).agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("h")
+    members = members.join(shared, F.hash("bucket") == F.col("h"), "left_semi")
+    members = scratch_table(members, "shared-buckets").withColumn("component", F.col("node"))
 
     tried, merges, turn = None, [], 0
     while True:
@@ -224,10 +227,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         centres = centres.filter("lo < hi").select("bucket", F.explode(F.array_distinct(F.transform("c", lambda c: F.struct(c["node"].alias("centre"), c["n"].alias("cn"), c["component"].alias("cc"))))).alias("c"))
         pairs = members.join(scratch_table(centres.select("bucket", "c.*"), "centres"), "bucket").filter(F.col("component") != F.col("cc"))
         pairs = pairs.filter(100 * F.least("n", "cn") >= percent * F.greatest("n", "cn"))
-        if turn == 0:
-            # One pair per set joins most of a large group, so the later rounds have few groups left to compare.
-            best = pairs.groupBy("node", "centre").agg(F.count(F.lit(1)).alias("shared")).groupBy("node").agg(F.max(F.struct("shared", "centre")).alias("m"))
-            pairs = best.select("node", "m.centre", F.col("node").alias("component"), F.col("m.centre").alias("cc"))
+        # One pair per set joins most of a large group, so the later rounds have few groups left to compare.
+        best = pairs.groupBy("node", "component", "centre", "cc").agg(F.count(F.lit(1)).alias("shared"))
+        most = F.sort_array(F.collect_list(F.struct("shared", "centre", "cc")), asc=False)
+        best = best.groupBy("node", "component").agg(F.slice(most, 1, CENTRES if turn else 1).alias("m"))
+        pairs = best.select("node", "component", F.explode("m").alias("m")).select("node", "component", "m.centre", "m.cc")
         pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"), F.least("component", "cc").alias("ca"), F.greatest("component", "cc").alias("cb")).distinct()
         pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         if pairs.isEmpty():

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from spoolkeeper.session import ensure_settings, new_run_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+BATCH_BYTES = "4m"
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -36,6 +37,8 @@ LOWER[65:91] += 32
 def prepare(spark: SparkSession) -> None:
     """Session settings that the operators need; also ships this package to the executors."""
     ensure_settings(spark)
+    # Texts and shingle sets are long, and one may be repeated in many rows: batches are bounded by their size.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def scratch_table(df: DataFrame, job: str) -> DataFrame:
@@ -60,8 +63,8 @@ def crc_remainder(col: str, mod: int) -> Column:
     return F.coalesce(F.crc32(F.col(col).cast("string").cast("binary")) % mod, F.lit(0))
 
 
-def text_udf(fn: Callable[["Block"], dict[str, np.ndarray | pa.Array]], schema: str, size: int = BLOCK_BYTES):
-    """An Arrow UDF from text to a struct. ``fn`` maps one block of documents, of about ``size`` bytes, to a column per field."""
+def text_udf(fn: Callable[["Block"], dict[str, np.ndarray | pa.Array]], schema: str):
+    """An Arrow UDF from text to a struct. ``fn`` maps one block of documents to a column per field."""
     from pyspark.sql.pandas.types import to_arrow_type
     from pyspark.sql.types import StructType
 
@@ -70,7 +73,7 @@ def text_udf(fn: Callable[["Block"], dict[str, np.ndarray | pa.Array]], schema:
 
     def run(texts: pa.Array) -> pa.Array:
         parts = []
-        for block in blocks(texts, size):
+        for block in blocks(texts):
             out = fn(block)
             arrays = [a if isinstance(a := out[f.name], pa.Array) else pa.array(a) for f in kind]
             parts.append(pa.StructArray.from_arrays([a.cast(f.type) for a, f in zip(arrays, kind)], fields=list(kind)))
