@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -55,6 +57,40 @@ def is_json_text(text: str) -> bool:
     return want == "next" and not closers and not text[at:].strip(" \t\n\r")
 
 
+def json_tokens(text: str) -> Iterator[re.Match]:
+    """The marks, strings and scalars of a JSON text."""
+    at = 0
+    while m := _JSON_TOKEN.match(text, at):
+        yield m
+        at = m.end()
+
+
+def object_members(text: str) -> dict[str, str] | None:
+    """Each member of a JSON object with its value exactly as written; None for any other text.
+
+    Nothing inside the values is parsed, so their depth and length don't
+    matter. Of repeated keys the last counts."""
+    if not text.lstrip(" \t\n\r").startswith("{") or not is_json_text(text):
+        return None
+    found, depth, key, start = {}, 0, None, 0
+    for m in json_tokens(text):
+        mark = m["mark"]
+        if depth == 1:
+            if mark in (",", "}") and key is not None:
+                found[key], key = text[start : m.start()].strip(" \t\n\r"), None
+            elif mark == ":":
+                start = m.end()
+            elif m["string"] and key is None:
+                key = json.loads(m["string"])
+        depth += (mark in ("{", "[")) - (mark in ("}", "]"))
+    return found
+
+
+def is_object_text(text: Column) -> Column:
+    """Whether a text that is known to be JSON is an object."""
+    return text.rlike(r"^[ \t\n\r]*\{")
+
+
 def _valid_or_null(texts: pa.Array) -> pa.Array:
     def valid(raw: bytes) -> bool:
         try:

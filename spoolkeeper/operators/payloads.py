@@ -10,9 +10,12 @@ document or datatype is gathered into one task.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spoolkeeper.functions import jsontext
 from spoolkeeper.operators.common import bounded_broadcast
 from spoolkeeper.operators.validate import checked_files
 from spoolkeeper.sources.archive import object_parts, read_data_bundles
@@ -25,16 +28,12 @@ def _walk_one(doc: str):
 
     Integers and numbers with a fraction or exponent are told apart by the
     parser hooks, so 1 is INTEGER and 1.0 is FLOAT, as written."""
-    import json
-
-    class _Int(int):
-        pass
-
-    class _Float(float):
-        pass
-
     try:
-        root = json.loads(doc, parse_int=_Int, parse_float=_Float, parse_constant=lambda c: None)
+        # The numbers themselves don't matter, only how they are written.
+        root = json.loads(doc, parse_int=lambda text: 0, parse_float=lambda text: 0.5, parse_constant=lambda text: None)
+    except RecursionError:
+        yield from _walk_deep(doc)
+        return
     except ValueError:
         return
     stack = [("", root, True)]
@@ -68,7 +67,35 @@ def _kind(v) -> str:
     return "object" if isinstance(v, dict) else "array"
 
 
-_STYPE = {"_Int": "INTEGER", "_Float": "FLOAT", "str": "STRING", "bool": "BOOLEAN"}
+_STYPE = {"int": "INTEGER", "float": "FLOAT", "str": "STRING", "bool": "BOOLEAN"}
+
+
+def _walk_deep(doc: str):
+    """As ``_walk_one``, for a valid document nested too deeply for Python's parser."""
+    open_values, key = [], None  # Path, kinds of elements, whether an object.
+    for m in jsontext.json_tokens(doc):
+        mark = m["mark"]
+        path, kinds, in_object = open_values[-1] if open_values else ("", set(), False)
+        if mark in ("}", "]"):
+            open_values.pop()
+            if not in_object and open_values:
+                yield path, "array", None, len(kinds) > 1
+        elif in_object and key is None and m["string"]:
+            key = json.loads(m["string"])
+        elif mark not in (",", ":"):
+            text = m[0].strip()
+            value = {"{": {}, "[": []}[mark] if mark else "" if m["string"] else json.loads(text) if text[0] in "tfn" else 0.5 if set(text) & set(".eE") else 0
+            if in_object:
+                path, key = key if path == "" else f"{path}.{key}", None
+            kind = _kind(value)
+            if kind != "null":
+                kinds.add(kind)
+            if mark:
+                open_values.append((path, set(), mark == "{"))
+                if mark == "{" and len(open_values) > 1:
+                    yield path, "object", "RECORD", False
+            elif open_values:
+                yield path, kind, _STYPE.get(type(value).__name__), False
 
 
 def walk_paths(docs: DataFrame, key: list[str], json_col: str) -> DataFrame:
@@ -110,9 +137,7 @@ def accepted_payloads(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
 
 def infer_schemas(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Field paths, types and repetition seen in accepted object payloads per datatype."""
-    docs = accepted_payloads(spool_files, feeds).filter(
-        F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT")
-    )
+    docs = accepted_payloads(spool_files, feeds).filter(jsontext.is_object_text(F.col("payload")))
     key = ["experiment", "datatype", "node", "file"]
     vals = walk_paths(docs.withColumnRenamed("path", "file"), key, "payload")
     typed = vals.withColumn("t", F.col("stype"))
@@ -155,7 +180,7 @@ def check_conformance(objects: DataFrame, flat: DataFrame) -> DataFrame:
     declared = _declared(flat)
     pairs = flat.filter(F.col("side") == "local").select("experiment", "datatype").distinct()
     lines = _archived_raw(objects).join(bounded_broadcast(pairs), ["experiment", "datatype"], "left_semi")
-    is_obj = F.schema_of_variant(F.try_parse_json("raw_json")).startswith("OBJECT")
+    is_obj = jsontext.is_object_text(F.col("raw_json"))
     not_obj = lines.filter(~F.coalesce(is_obj, F.lit(False))).select(
         "data_object", "ordinal", F.lit("not_object").alias("issue"), F.lit(None).cast("string").alias("field_path")
     )
@@ -176,9 +201,7 @@ def check_conformance(objects: DataFrame, flat: DataFrame) -> DataFrame:
 def field_fill_rates(objects: DataFrame, flat: DataFrame) -> DataFrame:
     """Share of archived object rows carrying a value for each declared field."""
     declared = _declared(flat)
-    lines = _archived_raw(objects).filter(
-        F.schema_of_variant(F.try_parse_json("raw_json")).startswith("OBJECT")
-    )
+    lines = _archived_raw(objects).filter(jsontext.is_object_text(F.col("raw_json")))
     totals = lines.groupBy("experiment", "datatype").agg(F.count("*").alias("n_lines"))
     key = ["data_object", "ordinal", "experiment", "datatype"]
     vals = walk_paths(lines, key, "raw_json")

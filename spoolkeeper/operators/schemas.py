@@ -212,7 +212,7 @@ def _assemble(fields: DataFrame, key: list[str]) -> DataFrame:
         else:
             lvl = lvl.withColumn("_kids", F.lit(None).cast("string"))
         # to_json(struct(description)) is {"description":<text>}; keep only <text>
-        desc_text = F.regexp_extract(F.to_json(F.struct("description")), r'^\{"description":(.*)\}$', 1)
+        desc_text = F.regexp_extract(F.to_json(F.struct("description")), r'(?s)^\{"description":(.*)\}\z', 1)
         desc = F.when(
             F.col("description").isNotNull(), F.concat(F.lit(',"description":'), desc_text)
         ).otherwise(F.lit(""))

@@ -5,15 +5,18 @@ an object store or from :func:`spoolkeeper.sources.objects.read_objects`.
 Decompression is the only step outside the JVM: a vectorised Arrow UDF
 gunzips each body to bytes; splitting, positions and JSON parsing are
 built-in expressions. Every line of every object is read, whatever its
-length.
+length or depth: lines beyond the limits of Spark's JSON parser are cut into
+their members in Python.
 """
 
 from __future__ import annotations
 
 import codecs
+import json
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,10 +138,36 @@ def _object_variant(line: Column) -> Column:
     return F.when(is_obj, F.try_parse_json(line))
 
 
+def _text_value(value: str | None) -> str | None:
+    """A member's value when it is a string, else None."""
+    value = json.loads(value) if (value or "").startswith('"') else None
+    return value and value.encode("utf-8", "replace").decode()
+
+
+def _envelopes(lines: pa.Array) -> pa.Array:
+    rows = []
+    for line in lines.to_pylist():
+        try:
+            members = None if line is None else jsontext.object_members(line.decode())
+        except UnicodeDecodeError:
+            members = None
+        if members is None:
+            rows.append(None)
+            continue
+        archiver = jsontext.object_members(members.get("Archiver", "")) or {}
+        parts = (members.get("Date"), archiver.get("ArchiveURL"), archiver.get("Filename"))
+        rows.append(dict(zip(("date", "archive_url", "filename"), map(_text_value, parts))) | {"raw": members.get("Raw")})
+    return pa.array(rows, pa.struct([(n, pa.string()) for n in ("date", "archive_url", "filename", "raw")]))
+
+
 def read_data_bundles(objects: DataFrame) -> DataFrame:
     """Every line of every data object with its position and standard columns."""
     lines = _lines(objects, names.DATA_SUFFIX, "data_object").withColumn("_v", _object_variant(F.col("line")))
     v = F.col("_v")
+    # Only lines that Spark's parser refuses are looked at again.
+    cut = F.arrow_udf(_envelopes, "date string, archive_url string, filename string, raw string")
+    lines = lines.withColumn("_m", cut(F.when(v.isNull(), F.col("line").cast("binary"))))
+    m = F.col("_m")
     spliced = F.nullif(F.regexp_extract("line", _ENVELOPE_RAW_RE, 1), F.lit(""))
     raw_ok = spliced.isNotNull() & jsontext.is_strict_json(spliced)
     raw_v = F.try_variant_get(v, "$.Raw", "variant")
@@ -148,11 +177,11 @@ def read_data_bundles(objects: DataFrame) -> DataFrame:
         "ordinal",
         "line",
         F.octet_length("line").cast("bigint").alias("line_bytes"),
-        F.try_to_date(_member(v, "$.Date", T.StringType()), "yyyy-MM-dd").alias("date"),
-        _member(v, "$.Archiver.ArchiveURL", T.StringType()).alias("archive_url"),
-        _member(v, "$.Archiver.Filename", T.StringType()).alias("filename"),
-        F.when(raw_v.isNotNull(), F.when(raw_ok, spliced).otherwise(F.to_json(raw_v))).alias("raw_json"),
-        v.isNotNull().alias("parsed"),
+        F.try_to_date(F.coalesce(_member(v, "$.Date", T.StringType()), m["date"]), "yyyy-MM-dd").alias("date"),
+        F.coalesce(_member(v, "$.Archiver.ArchiveURL", T.StringType()), m["archive_url"]).alias("archive_url"),
+        F.coalesce(_member(v, "$.Archiver.Filename", T.StringType()), m["filename"]).alias("filename"),
+        F.coalesce(F.when(raw_v.isNotNull(), F.when(raw_ok, spliced).otherwise(F.to_json(raw_v))), m["raw"]).alias("raw_json"),
+        (v.isNotNull() | m.isNotNull()).alias("parsed"),
     )
 
 

@@ -148,6 +148,35 @@ def test_raw_text_is_returned_as_archived(spark):
     assert [r["raw_json"] for r in read_data_bundles(objects).orderBy("ordinal").collect()] == texts
 
 
+def test_lines_beyond_the_parser_limits_are_read(spark):
+    # Made up for the test: valid values that are nested deeper, or are longer, than Spark's parser allows.
+    texts = ['{"v":%s1%s}' % ("[" * 1100, "]" * 1100), '{"s":"%s"}' % ("x" * 21_000_000), '{"n":%s}' % ("7" * 1500), "[" * 30_000 + "]" * 30_000]
+    head = '{"Date":"2026-03-01","Archiver":{"Version":"v1","GitCommit":null,"ArchiveURL":"u","Filename":"f%d"},"Raw":'
+    lines = [head % k + t + "}" for k, t in enumerate(texts)] + [head % 9 + "[" * 1100 + "}"]
+    name = "r/e/d/2026/03/01/20260301T000000.000000Z-d-m-s-e-%s.jsonl.gz"
+    bodies = {name % "data": "\n".join(lines), (name % "index1").replace("/d/", "/index1/"): "\n".join(f'{{"Filename":"f{k}","Size":{len(x)}}}' for k, x in enumerate(lines))}
+    rows = [("b", k, 1, T0, gzip.compress(v.encode())) for k, v in bodies.items()]
+    objects = spark.createDataFrame(rows, "bucket string, name string, size long, updated_ts timestamp, body binary")
+    got = AR.read_data_bundles(objects).orderBy("ordinal").collect()
+    assert [r["raw_json"] for r in got] == texts + [None]
+    assert [r["filename"] for r in got] == ["f0", "f1", "f2", "f3", None] and str(got[0]["date"]) == "2026-03-01"
+    found = A.audit_membership(objects).filter("side = 'data'").collect()
+    assert [(r["ordinal"], r["kind"]) for r in found] == [(5, "unparsable")]
+
+
+def test_deep_payloads_are_walked(spark):
+    from spoolkeeper.operators.payloads import walk_paths
+
+    docs = ['{"a":[1,2.5,"x",null,{"b":{"c":[true]}}],"d":{},"e":null,"f":[[1],[2]],"g":"s"}', '{"a":%s"x"%s,"b":1e2}' % ("[" * 30_000, "]" * 30_000)]
+    df = spark.createDataFrame(list(enumerate(docs)), "k long, doc string")
+    got = walk_paths(df, ["k"], "doc")
+    assert {tuple(r)[1:] for r in got.filter("k = 1").distinct().collect()} == {("a", "array", None, False), ("a", "string", "STRING", False), ("b", "number", "FLOAT", False)}
+    assert got.filter("k = 1 and kind = 'array'").count() == 30_000
+    from spoolkeeper.operators import payloads
+
+    assert sorted(payloads._walk_one(docs[0]), key=str) == sorted(payloads._walk_deep(docs[0]), key=str)
+
+
 def test_damaged_objects_are_listed_with_their_reason(spark):
     # Deliberately corrupted bodies, made up for this test.
     whole = gzip.compress(b'{"a":1}\n' * 400_000)

@@ -139,3 +139,10 @@ def test_no_level_is_cut_off(spark):
     assert {r["datatype"]: r["n_fields"] for r in st.validated.collect()} == {"deep": 70, "bracket": 2}
     described = {r["field_path"]: r["description"] for r in st.flat.filter("datatype = 'bracket'").collect()}
     assert described["raw.ratio"] == "half-open ]0,1]" and "raw.ratio.low" in described
+
+
+def test_descriptions_survive_composing(spark):
+    texts = ["a\u2028b", "\u0085", 'say "x"\n\\', "}", ""]
+    fields = [{"name": f"f{k}", "type": "STRING", "description": t} for k, t in enumerate(texts)]
+    composed = _state(spark, {"d": (json.dumps(fields), "absent")}).composed.first()["table_schema"]
+    assert [f["description"] for f in json.loads(composed)[2]["fields"]] == texts
