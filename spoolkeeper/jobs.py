@@ -24,7 +24,7 @@ from spoolkeeper.operators import reconcile as RC
 from spoolkeeper.operators import reports as R
 from spoolkeeper.operators import schemas as S
 from spoolkeeper.operators import validate as V
-from spoolkeeper.plans import ingest as I
+from spoolkeeper.plans import compact, ingest as I, warehouse
 from spoolkeeper.session import ensure_settings, new_run_dir
 from spoolkeeper.sources.tables import Tables
 
@@ -350,6 +350,17 @@ def load_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return AR.load_table(_tables(spark, data_dir).archive_objects, "dnscheck", "resolver1", RESOLVER1_SCHEMA)
 
 
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole archive into typed tables, one per datatype with a published schema."""
+    t = _tables(spark, data_dir)
+    return warehouse.Warehouse(spark, new_run_dir(spark, "load_warehouse")).load(t.archive_objects, t.published_schemas)
+
+
+def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each node's data objects of a day into few large ones."""
+    return compact.compact_archive(_tables(spark, data_dir).archive_objects, new_run_dir(spark, "compact_archive"))
+
+
 def upsert_archive_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from spoolkeeper.operators.upsert import ArchiveTable
 
