@@ -113,5 +113,7 @@ def mark_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", normal
 
 
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """The rows that stay, with the columns of ``docs``."""
-    return mark_copies(docs, text, key).filter("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row per text, with the columns of ``docs``. Of rows that share text and winning key any one stays."""
+    marked = mark_copies(docs, text, key).filter("kept")
+    again = marked.filter("group_size > 1").dropDuplicates(["text_sha256"])
+    return marked.filter("group_size = 1").unionByName(again).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -79,7 +79,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame, most: int = 150_000) -> Vocabulary | None:
-    """The most frequent words, never over ``most``: a histogram of counts tells from which count on they fit."""
+    """The end and the most frequent words, about ``most``: a histogram of counts tells from which count on they fit."""
     step = F.floor(F.log2("n") * 8)
     steps = sorted(((r[0], r[1]) for r in counts.groupBy(step.alias("s")).count().collect()), reverse=True)
     if not steps:
@@ -89,7 +89,7 @@ def frequent_words(counts: DataFrame, most: int = 150_000) -> Vocabulary | None:
         if n > room:
             break
         room, least = room - n, s
-    top = counts.filter(step >= least).toArrow()
+    top = counts.filter((step >= least) | (F.col("word") == int(END))).toArrow()
     keys, n = top["word"].to_numpy(), top["n"].to_numpy()
     by_count = np.lexsort((keys, -n))
     by_count = np.concatenate([by_count[keys[by_count] == END], by_count[keys[by_count] != END]])[:HEAD]
@@ -111,7 +111,7 @@ def frequent_words(counts: DataFrame, most: int = 150_000) -> Vocabulary | None:
 
 def class_steps(keys: np.ndarray, ends: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Class before and class of each token (texts start after an end), and where the frequent words are."""
-    at, found = vocabulary.find(keys) if len(vocabulary.keys) else (np.zeros(len(keys), np.int64), np.zeros(len(keys), bool))
+    at, found = vocabulary.find(keys)
     now = np.where(found, vocabulary.classes[at], HEAD + (keys & (ENDINGS - 1)))
     before = np.concatenate([[0], now[:-1]]) if len(now) else now
     before[np.concatenate([[0], ends[:-1]])] = 0

@@ -9,6 +9,8 @@ final choice is a filter on each row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,10 +99,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, text: str = "
         plan = scratch_table(plan, f"mix-level{level}")
     # What is left is a document or a few: take them if that comes nearer.
     last = 64 - BUCKET_BITS * LEVELS
-    plan = plan.select(F.col("source").alias("_s"), "source_size", "target", "full", (F.col("low") + F.when(F.col("rest") * 2 >= F.col("left"), 1).otherwise(0)).alias("_threshold"))
+    plan = plan.select(F.col("source").alias("_s"), "source_size", "target", F.col("full").alias("_full"), (F.col("low") + F.when(F.col("rest") * 2 >= F.col("left"), 1).otherwise(0)).alias("_threshold"))
     mixed = sized.join(plan, F.col(source).eqNullSafe(F.col("_s")), "left").drop("_s")
     extra = (F.shiftrightunsigned("_h", last) < F.col("_threshold")).cast("long")
-    return mixed.withColumn("copies", F.col("full") + extra).withColumn("taken", F.col("copies") * F.col("size")).drop("_h", "_threshold", "full")
+    # Documents without words say nothing about the threshold, so the limit is held here.
+    copies = F.least(F.col("_full") + extra, F.lit(math.floor(max_repeat)))
+    return mixed.withColumn("copies", copies).withColumn("taken", F.col("copies") * F.col("size")).drop("_h", "_threshold", "_full")
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:

@@ -262,6 +262,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
 
 
 def drop_near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents of which one stays per group, with the columns of ``docs``."""
-    gone = near_duplicates(docs, text, key, width, percent).filter("not kept").select(key)
-    return docs.join(scratch_table(gone, "dropped"), key, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """The documents of which one stays per group, with the columns of ``docs``.
+
+    Rows are told apart by key and text together, so keys may be null or
+    repeated: of a group, the row with the smallest key stays. Rows equal in both stay or go together."""
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text_of(text)).alias("text"))
+    gone = near_duplicates(docs.select(row.alias("_row"), F.col(text).alias("_text")), "_text", "_row", width, percent).filter("not kept").select("_row")
+    rest = docs.withColumn("_row", row).join(scratch_table(gone, "dropped"), "_row", "left_anti")
+    return rest.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -143,3 +143,28 @@ def test_classifiers(spark, docs, none):
     assert langid.predict_language(docs, None).filter("lang_pred <> 'und'").count() == 0
     assert toxicity.score_toxicity(none, toxicity.learn(none, labels.limit(0))).count() == 0
     assert quality.score_quality(docs, quality.learn(none, labels.limit(0))).filter("quality_score <> 0.5").count() == 0
+
+
+def test_copies_with_null_and_repeated_ids(spark, texts):
+    # Two texts share an id; one is a near copy of another text, which itself comes twice without an id.
+    rows = [(1, texts[30]), (1, texts[2]), (None, texts[0]), (None, texts[0]), (5, texts[3]), (5, texts[3]), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = exactdedup.drop_copies(docs)
+    assert sorted(once.collect(), key=str) == sorted({r: None for r in docs.collect()}, key=str)
+    left = neardup.drop_near_duplicates(once, width=2).collect()
+    assert len(left) == 4 and sum(r["text"] in (texts[0], texts[30]) for r in left) == 1 and texts[2] in {r["text"] for r in left}
+
+
+def test_mix_repeats_rows_up_to_the_limit(spark):
+    rows = [("a", " ".join("x" * 500)), ("b", "one two"), *[("b", None)] * 40, ("c", "three")]
+    docs = spark.createDataFrame([(k, s, t, "own") for k, (s, t) in enumerate(rows)], "doc_id long, source string, text string, full string")
+    mixed = {r["doc_id"]: r for r in mixing.mix_sources(docs).collect()}
+    taken = mixing.take_mix(docs).groupBy("doc_id").count().collect()
+    assert {r["doc_id"]: r["count"] for r in taken} == {k: r["copies"] for k, r in mixed.items() if r["copies"]}
+    assert max(r["copies"] for r in mixed.values()) == 3 and mixed[0]["full"] == "own"
+
+
+def test_one_long_text_of_rare_words(spark):
+    docs = spark.createDataFrame([(1, " ".join(f"w{k}" for k in range(160_000))), (2, "w1 w2")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lm.score_texts(docs, docs.filter("doc_id = 1")).collect()}
+    assert got[2]["n_known"] == 3 and got[1]["score"] < got[2]["score"] < 0
