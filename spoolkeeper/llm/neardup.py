@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spoolkeeper.llm.components import connected_components
-from spoolkeeper.llm.textkit import Block, mix, prepare, scratch_table, text_of, text_udf, windows, words
+from spoolkeeper.llm.textkit import Block, give_back, mix, prepare, scratch_table, text_of, text_udf, windows, words
 
 ROWS, BANDS = 6, 32
 BINS = ROWS * BANDS
@@ -95,6 +95,7 @@ def _alike(percent: int):
             both = np.sort(np.concatenate([x, y]), kind="stable")
             shared = int((both[1:] == both[:-1]).sum())
             out.append(100 * shared >= percent * (len(x) + len(y) - shared))
+        give_back()
         return pa.array(out, pa.bool_())
 
     run.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
@@ -133,6 +134,7 @@ def _slot_counts(sets: DataFrame) -> np.ndarray:
             for x in batch.column(0):
                 np.add.at(total, np.frombuffer(x.as_buffer(), "<u4") >> (32 - SLOT_BITS), 1)
         some = np.flatnonzero(total)
+        give_back()
         yield pa.RecordBatch.from_pydict({"slot": some.astype(np.int32), "c": total[some]})
 
     found = sets.select("shingles").mapInArrow(count, "slot int, c long").groupBy("slot").agg(F.sum("c").alias("c")).filter("c > 1").toArrow()
@@ -151,6 +153,7 @@ def _rarest(counts, percent: int):
             order = table[x >> (32 - SLOT_BITS)].astype(np.uint64) << np.uint64(32) | x
             out.append(np.sort(order)[: len(x) - -(-percent * len(x) // 100) + 1].astype(np.uint32))
             ends.append(ends[-1] + len(out[-1]))
+        give_back()
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(out).view(np.int32) if out else [], pa.int32()))
 
     run.__annotations__ = {"sets": pa.Array, "return": pa.Array}

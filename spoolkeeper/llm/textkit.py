@@ -8,6 +8,7 @@ documents; memory follows the block size or the longest single document.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -77,6 +78,7 @@ def text_udf(fn: Callable[["Block"], dict[str, np.ndarray | pa.Array]], schema:
             out = fn(block)
             arrays = [a if isinstance(a := out[f.name], pa.Array) else pa.array(a) for f in kind]
             parts.append(pa.StructArray.from_arrays([a.cast(f.type) for a, f in zip(arrays, kind)], fields=list(kind)))
+        give_back()
         return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
     run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
@@ -89,6 +91,7 @@ def map_blocks(texts: DataFrame, fn: Callable[[Iterator["Block"]], Iterator[dict
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for out in fn(block for batch in batches for block in blocks(batch.column(0))):
             yield pa.RecordBatch.from_pydict(out)
+        give_back()
 
     return texts.mapInArrow(run, schema)
 
@@ -100,6 +103,14 @@ def with_struct(df: DataFrame, value: Column, names: list[str]) -> DataFrame:
     return inner.select(*[F.col(f"`{c}`") for c in kept], *[F.col("_struct_value")[n].alias(n) for n in names])
 
 
+def give_back() -> None:
+    """Return freed memory to the machine. Idle workers would otherwise keep what their largest batch took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class Block:
     """Whole documents as bytes: ``data`` and ``offsets`` (one more than documents)."""
 
