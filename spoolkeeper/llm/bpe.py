@@ -58,7 +58,7 @@ class Recent:
 class Reuse:
     """The vocabulary, and token ids of words and chunks that this process has met."""
 
-    def __init__(self, path: str, word_bytes: int = 64 << 20, chunk_bytes: int = 24 << 20):
+    def __init__(self, path: str, word_bytes: int = 32 << 20, chunk_bytes: int = 12 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
