@@ -9,11 +9,11 @@ FEED_COLUMNS = (
 )
 SPOOL_COLUMNS = "node string, path string, modification_ts timestamp, length long, is_regular boolean, content binary"
 NODE = "mx1-lga01.sandbox.probe-net.example"
-T0 = dt.datetime(2022, 11, 9, 12, 0, 0)
+T0 = dt.datetime(2026, 3, 5, 12, 0, 0)
 
 
-def feed(feed_id=1, node=NODE, experiment="exp1", datatype="foo1", organization="", spool_root="/var/spool",
-         bucket="bkt", data_root="autoload/v1", version="v0.1.2", git_commit="cafebabe", size_max=100,
+def feed(feed_id=1, node=NODE, experiment="wifi", datatype="rtt2", organization="", spool_root="/var/spool",
+         bucket="bkt", data_root="autoload/v1", version="v3.0.7", git_commit="5d2c90be", size_max=100,
          age_max_s=3600, missed_age_s=10800, extensions=".json", upload_schema=True):
     return (feed_id, node, experiment, datatype, organization, spool_root, bucket, data_root, version, git_commit,
             size_max, age_max_s, missed_age_s, extensions, upload_schema)

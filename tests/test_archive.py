@@ -13,7 +13,7 @@ from spoolkeeper.plans import ingest as I
 from spoolkeeper.sources import archive as AR
 from spoolkeeper.sources import objects as O
 
-D = "/var/spool/exp1/foo1/2022/11/09"
+D = "/var/spool/wifi/rtt2/2026/03/05"
 SCHEMA_COLS = "experiment string, datatype string, source string, flag_position int, path string, doc string, modification_ts timestamp"
 
 
@@ -29,7 +29,7 @@ def _spool(spark, n=12):
 
 def _schemas(spark):
     doc = json.dumps([{"name": "UUID", "type": "STRING"}, {"name": "Value", "type": "INTEGER"}])
-    ds = spark.createDataFrame([("exp1", "foo1", "default", None, "/d/foo1.json", doc, T0)], SCHEMA_COLS)
+    ds = spark.createDataFrame([("wifi", "rtt2", "default", None, "/d/rtt2.json", doc, T0)], SCHEMA_COLS)
     ps = spark.createDataFrame([], "bucket string, name string, doc string, updated_ts timestamp")
     return ds, ps
 
@@ -66,16 +66,16 @@ def _objects_df(spark, objs):
 
 
 def _line(fname, extra=""):
-    return json.dumps({"Date": "2022-11-09", "Archiver": {"Version": "v", "GitCommit": "", "ArchiveURL": "u", "Filename": fname}, "Raw": {"x": 1}}, separators=(",", ":"))
+    return json.dumps({"Date": "2026-03-05", "Archiver": {"Version": "v", "GitCommit": "", "ArchiveURL": "u", "Filename": fname}, "Raw": {"x": 1}}, separators=(",", ":"))
 
 
 def _entry(fname, size):
-    return json.dumps({"Filename": fname, "Size": size, "TimeAdded": "2022/11/09T120000.000000Z"}, separators=(",", ":"))
+    return json.dumps({"Filename": fname, "Size": size, "TimeAdded": "2026/03/05T120000.000000Z"}, separators=(",", ":"))
 
 
 def test_injected_faults_are_reported(spark):
-    base = "autoload/v1/exp1/{}/2022/11/09/20221109T120000.000000Z-foo1-mx1-lga01-exp1-{}.jsonl.gz"
-    d = base.format("foo1", "data")
+    base = "autoload/v1/wifi/{}/2026/03/05/20260305T120000.000000Z-rtt2-mx1-lga01-wifi-{}.jsonl.gz"
+    d = base.format("rtt2", "data")
     i = base.format("index1", "index1")
     lines = [_line(f"/f{k}.json") for k in range(4)]
     sizes = [len(x.encode()) for x in lines]
@@ -99,7 +99,7 @@ def test_injected_faults_are_reported(spark):
     assert A.audit_sizes(df).count() == 0
     repaired = A.repair_missing_index(df).collect()
     assert [(r["index_object"], r["ordinal"], r["Filename"], r["Size"]) for r in repaired] == [
-        (d2.replace("/foo1/", "/index1/").replace("-data.", "-index1."), 1, "/f0.json", sizes[0])
+        (d2.replace("/rtt2/", "/index1/").replace("-data.", "-index1."), 1, "/f0.json", sizes[0])
     ]
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from spoolkeeper.operators import bundles as B
 from spoolkeeper.operators import packing
 
-D = "/var/spool/exp1/foo1/2022/11/09"
+D = "/var/spool/wifi/rtt2/2026/03/05"
 
 
 def _fold_rows(spark, rows, size_max, age_s):
     """rows: (path, arrival seconds, length, line_size or None for bad)."""
     data = [
-        (NODE, "exp1", "foo1", dt.date(2022, 11, 9), p, T0 + dt.timedelta(seconds=s), ln,
+        (NODE, "wifi", "rtt2", dt.date(2026, 3, 5), p, T0 + dt.timedelta(seconds=s), ln,
          ls, "accepted" if ls is not None else "bad", size_max, age_s)
         for p, s, ln, ls in rows
     ]
@@ -73,7 +73,7 @@ def test_bundle_names_never_clash_on_equal_arrival_times(spark):
 def test_floor_keeps_new_bundles_after_archived_ones(spark):
     rows = [("a", 0, 10, 20)]
     floors = spark.createDataFrame(
-        [(NODE, "exp1", "foo1", dt.date(2022, 11, 9), T0 + dt.timedelta(seconds=5))],
+        [(NODE, "wifi", "rtt2", dt.date(2026, 3, 5), T0 + dt.timedelta(seconds=5))],
         "node string, experiment string, datatype string, date date, floor_ts timestamp",
     )
     got = packing.pack(_fold_rows(spark, rows, 100, 600), floors=floors).collect()
@@ -83,13 +83,13 @@ def test_floor_keeps_new_bundles_after_archived_ones(spark):
 def test_envelope_line_bytes(spark):
     payload = b'{"hops":[3, 4],"note":"a \\"b\\""}'
     f = feeds_df(spark, feed(bucket="fleet-archive", data_root="autoload/v1", size_max=10_000))
-    plan = B.plan_bundles(spool_df(spark, spool_row(D + "/foo1-valid.json", payload + b"\n")), f)
+    plan = B.plan_bundles(spool_df(spark, spool_row(D + "/rtt2-00017.json", payload + b"\n")), f)
     line = plan.lines().collect()[0]
     ts = line["bundle_id"].rsplit("/", 1)[1]
     expected = (
-        '{"Date":"2022-11-09","Archiver":{"Version":"v0.1.2","GitCommit":"cafebabe",'
-        f'"ArchiveURL":"gs://fleet-archive/autoload/v1/exp1/foo1/2022/11/09/{ts}-foo1-mx1-lga01-exp1-data.jsonl.gz",'
-        f'"Filename":"{D}/foo1-valid.json"}},"Raw":{payload.decode()}}}'
+        '{"Date":"2026-03-05","Archiver":{"Version":"v3.0.7","GitCommit":"5d2c90be",'
+        f'"ArchiveURL":"gs://fleet-archive/autoload/v1/wifi/rtt2/2026/03/05/{ts}-rtt2-mx1-lga01-wifi-data.jsonl.gz",'
+        f'"Filename":"{D}/rtt2-00017.json"}},"Raw":{payload.decode()}}}'
     )
     assert line["line"] == expected
     assert line["line_size"] == len(expected.encode())

@@ -10,7 +10,7 @@ from spoolkeeper.sources.spool import scan_spool_tree
 
 def test_scan_lists_hidden_empty_and_odd_names(spark, tmp_dir):
     spool = os.path.join(tmp_dir, "spool")
-    day = os.path.join(spool, "exp1", "foo1", "2022", "11", "09")
+    day = os.path.join(spool, "wifi", "rtt2", "2022", "11", "09")
     os.makedirs(day)
     files = {
         "ok.json": b'{"a":1}\n',
@@ -32,7 +32,7 @@ def test_scan_lists_hidden_empty_and_odd_names(spark, tmp_dir):
         assert r["is_regular"] and bytes(r["content"]) == body and r["length"] == len(body)
     d = listed[os.path.join(day, "dir.json")]
     assert not d["is_regular"] and d["content"] is None
-    assert os.path.join(spool, "exp1", "foo1", "2022") in listed
+    assert os.path.join(spool, "wifi", "rtt2", "2022") in listed
 
     f = feeds_df(spark, feed(node="n1", spool_root=spool, size_max=1000))
     routed = {r["path"].rsplit("/", 1)[1]: (r["status"], r["reason"]) for r in V.route_files(scan_spool_tree(spark, roots), f).collect()}

@@ -12,7 +12,7 @@ from spoolkeeper.operators import bundles as B
 from spoolkeeper.plans.ingest import RunPaths, archive_arrivals
 from spoolkeeper.streaming import streams as ST
 
-D = "/var/spool/exp1/foo1/2022/11/09"
+D = "/var/spool/wifi/rtt2/2026/03/05"
 EVENTS = "event_id long, node string, path string, event_ts timestamp, op string, missed boolean"
 
 

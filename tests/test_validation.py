@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spoolkeeper.functions import jsontext
 from spoolkeeper.operators import validate as V
 
-S = "/var/spool/exp1/foo1"
-D = S + "/2022/11/09"
+S = "/var/spool/wifi/rtt2"
+D = S + "/2026/03/05"
 
 
 def _route(spark, rows, **feed_kw):
@@ -123,7 +123,7 @@ def test_feed_lookup_uses_lowest_feed_id_and_plain_prefix(spark):
     )
     files = spool_df(spark, spool_row(D + "/a.json", b'{"k":"123456"}'))
     out = V.route_files(files, feeds).collect()
-    assert [(r["datatype"], r["status"]) for r in out] == [("foo1", "accepted")]
+    assert [(r["datatype"], r["status"]) for r in out] == [("rtt2", "accepted")]
 
 
 def test_missed_files_and_announced_sizes(spark):
