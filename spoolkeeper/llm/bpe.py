@@ -6,7 +6,6 @@ encoded once per executor process. A cut may fall inside a word, where the
 tokens of the halves are not those of the whole. The broken word at each join
 is therefore encoded again in one piece, over as many chunks as it spans; from
 white space on, the tokens agree exactly with those of the whole text.
-Chunks that are new are put together from words seen before.
 """
 
 from __future__ import annotations
@@ -56,9 +55,9 @@ class Recent:
 
 
 class Reuse:
-    """The vocabulary, and token ids of words and chunks that this process has met."""
+    """The vocabulary, and token ids of chunks that this process has met."""
 
-    def __init__(self, path: str, word_bytes: int = 96 << 20, chunk_bytes: int = 24 << 20):
+    def __init__(self, path: str, chunk_bytes: int = 8 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,17 +65,16 @@ class Reuse:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.tokens = [(self.tokenizer.id_to_token(k) or "").encode() for k in range(self.tokenizer.get_vocab_size())]
-        self.words, self.chunks = Recent(word_bytes), Recent(chunk_bytes)
-
-    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Token ids of each word; those not known yet are encoded a few thousand per call."""
-        found = {w: self.words.get(w) for w in words}
-        new = [w for w, ids in found.items() if ids is None]
-        for lo in range(0, len(new), 5_000):
-            part = new[lo : lo + 5_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                found[w] = np.array(e.ids, "<u4").tobytes()
-                self.words.put(w, found[w])
+        self.chunks = Recent(chunk_bytes)
+
+    def encode(self, parts: list[bytes]) -> dict[bytes, bytes]:
+        """Token ids of each part, a few hundred per call."""
+        found = {}
+        for lo in range(0, len(parts), 500):
+            some = parts[lo : lo + 500]
+            for part, e in zip(some, self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in some], add_special_tokens=False)):
+                found[part] = np.array(e.ids, "<u4").tobytes()
+                self.chunks.put(part, found[part])
         return found
 
     def decode(self, ids: bytes) -> bytes:
@@ -87,7 +85,7 @@ class Reuse:
 def encode_block(block: Block, reuse: Reuse) -> tuple[list[bytes], list[bytes]]:
     """Ids (little-endian unsigned 32-bit) and decoded text of each document."""
     data, blank = block.data.tobytes(), np.flatnonzero(SPACE[block.data])
-    documents, found, new = [], {}, {}
+    documents, found = [], {}
     for lo, hi in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
         at = cuts(block.data[lo:hi]) + lo
         # A broken word reaches from the last white space before a cut to the first one after it.
@@ -102,16 +100,9 @@ def encode_block(block: Block, reuse: Reuse) -> tuple[list[bytes], list[bytes]]:
         parts.append(data[done:hi])
         documents.append(parts)
         for part in parts:
-            if part not in found and part not in new:
-                ids = reuse.chunks.get(part)
-                if ids is None:
-                    new[part] = part.split()
-                else:
-                    found[part] = ids
-    words = reuse.encode_words({w for some in new.values() for w in some})
-    for part, some in new.items():
-        found[part] = b"".join([words[w] for w in some])
-        reuse.chunks.put(part, found[part])
+            if part not in found:
+                found[part] = reuse.chunks.get(part)
+    found |= reuse.encode([part for part, ids in found.items() if ids is None])
     ids = [b"".join([found[p] for p in parts]) for parts in documents]
     return ids, [reuse.decode(i) for i in ids]
 
