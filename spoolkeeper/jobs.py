@@ -25,6 +25,7 @@ from spoolkeeper.operators import reports as R
 from spoolkeeper.operators import schemas as S
 from spoolkeeper.operators import validate as V
 from spoolkeeper.plans import compact, ingest as I, warehouse
+from spoolkeeper.plans.file_index import FileIndex
 from spoolkeeper.session import ensure_settings, new_run_dir
 from spoolkeeper.sources.tables import Tables
 
@@ -253,9 +254,14 @@ def ack_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.ack_files(pending, L.read_ledger(spark, I.RunPaths(out).ledger))
 
 
-def lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_files(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """In which bundles the archive holds each spool file.
+
+    An index kept in ``index_dir`` from run to run only takes in new objects."""
     t = _tables(spark, data_dir)
-    return L.lookup_files(t.spool_files, t.archive_objects, t.feeds)
+    index = FileIndex(spark, index_dir or new_run_dir(spark, "lookup_files"))
+    index.update(t.archive_objects)
+    return index.lookup(t.spool_files, t.feeds)
 
 
 def spool_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
