@@ -6,12 +6,15 @@ encoded once per executor process. A cut may fall inside a word, where the
 tokens of the halves are not those of the whole. The broken word at each join
 is therefore encoded again in one piece, over as many chunks as it spans; from
 white space on, the tokens agree exactly with those of the whole text.
+New chunks are put together from words seen before, where there is memory to
+keep these; otherwise they are encoded whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +58,9 @@ class Recent:
 
 
 class Reuse:
-    """The vocabulary, and token ids of chunks that this process has met."""
+    """The vocabulary, and token ids of words and chunks that this process has met."""
 
-    def __init__(self, path: str, chunk_bytes: int = 8 << 20):
+    def __init__(self, path: str, word_bytes: int, chunk_bytes: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -65,16 +68,28 @@ class Reuse:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.tokens = [(self.tokenizer.id_to_token(k) or "").encode() for k in range(self.tokenizer.get_vocab_size())]
-        self.chunks = Recent(chunk_bytes)
+        self.words, self.chunks = Recent(word_bytes) if word_bytes else None, Recent(chunk_bytes)
+
+    def _tokenize(self, texts: list[bytes], per_call: int) -> Iterator[tuple[bytes, bytes]]:
+        """Each text with its token ids."""
+        for lo in range(0, len(texts), per_call):
+            some = texts[lo : lo + per_call]
+            for text, e in zip(some, self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in some], add_special_tokens=False)):
+                yield text, np.array(e.ids, "<u4").tobytes()
 
     def encode(self, parts: list[bytes]) -> dict[bytes, bytes]:
-        """Token ids of each part, a few hundred per call."""
-        found = {}
-        for lo in range(0, len(parts), 500):
-            some = parts[lo : lo + 500]
-            for part, e in zip(some, self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in some], add_special_tokens=False)):
-                found[part] = np.array(e.ids, "<u4").tobytes()
-                self.chunks.put(part, found[part])
+        """Token ids of each part; parts end at white space."""
+        if self.words is None:
+            found = dict(self._tokenize(parts, 500))
+        else:
+            split = {part: part.split() for part in parts}
+            ids = {w: self.words.get(w) for some in split.values() for w in some}
+            for w, new in self._tokenize([w for w, known in ids.items() if known is None], 5_000):
+                ids[w] = new
+                self.words.put(w, new)
+            found = {part: b"".join([ids[w] for w in some]) for part, some in split.items()}
+        for part, some in found.items():
+            self.chunks.put(part, some)
         return found
 
     def decode(self, ids: bytes) -> bytes:
@@ -107,10 +122,11 @@ def encode_block(block: Block, reuse: Reuse) -> tuple[list[bytes], list[bytes]]:
     return ids, [reuse.decode(i) for i in ids]
 
 
-_loaded: dict[str, Reuse] = {}
+_loaded: dict[tuple[str, int, int], Reuse] = {}
 
 
-def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None = None, digests: tuple[str, ...] = ()) -> DataFrame:
+def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None = None, digests: tuple[str, ...] = (),
+                  word_bytes: int = 96 << 20, chunk_bytes: int = 24 << 20) -> DataFrame:
     """Encode every whole text, and decode the ids again.
 
     Adds ``n_tokens``, ``ids`` (little-endian unsigned 32-bit integers) and
@@ -120,6 +136,10 @@ def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None =
     tokens. ``vocabulary`` is a tokenizer file whose words never cross white
     space and whose decoding joins tokens by spaces (by default
     word_bpe_49k.json in TOKENIZER_DIR); every executor must see it.
+
+    ``word_bytes`` and ``chunk_bytes`` bound what each Python worker keeps of words
+    and chunks. Where many workers share a machine's memory, no words (0) and few
+    chunks save some 80 MB each, for about a third more time. The results are the same.
     """
     prepare(docs.sparkSession)
     path = vocabulary or tokenizer_path(None, "word_bpe_49k.json")
@@ -127,9 +147,10 @@ def encode_decode(docs: DataFrame, text: str = "text", vocabulary: str | None =
     fields = {f"{k}_sha256" if k in digests else k: "string" if k in digests else kind for k, kind in kinds.items()}
 
     def encode(block: Block) -> dict:
-        if path not in _loaded:
-            _loaded[path] = Reuse(path)
-        made = encode_block(block, _loaded[path])
+        kept = (path, word_bytes, chunk_bytes)
+        if kept not in _loaded:
+            _loaded[kept] = Reuse(*kept)
+        made = encode_block(block, _loaded[kept])
         out = {"n_tokens": np.array([len(i) // 4 for i in made[0]], np.int64)}
         for (name, kind), source, values in zip(fields.items(), kinds, made):
             if source in digests:

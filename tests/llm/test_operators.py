@@ -83,11 +83,12 @@ def test_near_copies_are_found_behind_a_common_passage(spark):
     assert got == {4: 0, 5: 1, 6: 2, 7: 3}
 
 
-def test_encoding_agrees_with_the_library(docs, texts, none):
+@pytest.mark.parametrize("memory", [{}, {"word_bytes": 0, "chunk_bytes": 4_000}])
+def test_encoding_agrees_with_the_library(docs, texts, none, memory):
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(tokenizer_path(None, "word_bpe_49k.json"))
-    for r in bpe.encode_decode(docs).collect():
+    for r in bpe.encode_decode(docs, **memory).collect():
         ids = library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["ids"], "<u4").tolist() == ids
         assert r["decoded"] == library.decode(ids, skip_special_tokens=False)
