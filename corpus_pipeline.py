@@ -35,8 +35,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with a digest of the decoded text."""
-    return bpe.encode_decode(docs, digests=("decoded",)).select("doc_id", "source", "n_tokens", "ids", "decoded_sha256")
+    """Token ids of every document, with a digest of the decoded text.
+
+    Workers of the stages before are still there, so each keeps little."""
+    return bpe.encode_decode(docs, digests=("decoded",), word_bytes=0, chunk_bytes=4 << 20).select("doc_id", "source", "n_tokens", "ids", "decoded_sha256")
 
 
 STAGES = [
