@@ -223,3 +223,17 @@ def test_quarantine_keeps_rejects_of_earlier_runs(spark, tmp_dir):
     for routed in (first, second, second):
         write_quarantine(routed, tmp_dir + "/quarantine")
     assert sorted(r["path"] for r in spark.read.parquet(tmp_dir + "/quarantine").collect()) == ["a", "c"]
+
+
+def test_unpacking_takes_bounded_memory():
+    """A small body can hold very much text; lines are handed on before all of it is unpacked."""
+    import pyarrow as pa
+
+    line = b"x" * 999
+    bodies = [gzip.compress(b"\n".join([line] * 30_000)), gzip.compress(b"a\n") + gzip.compress(b"b"), gzip.compress(b""), gzip.compress(b"c")[:-9] + b"?" * 9]
+    batch = pa.RecordBatch.from_pydict({"bucket": ["b"] * 4, "name": list("1234"), "body": bodies})
+    made = list(AR._unpack(iter([batch])))
+    assert max(m.nbytes for m in made) < 2 << 20
+    rows = [r for m in made for r in m.to_pylist()]
+    assert [r["ordinal"] for r in rows if r["name"] == "1"] == list(range(1, 30_001))
+    assert [(r["name"], r["ordinal"], r["line"]) for r in rows[30_000:]] == [("2", 1, b"a"), ("2", 2, b"b")]
