@@ -11,7 +11,9 @@ document or datatype is gathered into one task.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from spoolkeeper.operators.validate import checked_files
 from spoolkeeper.sources.archive import object_parts, read_data_bundles
 
 VALUE_SCHEMA = "path string, kind string, stype string, mixed boolean"
+WALK_ROWS = 10_000
 
 
 def _walk_one(doc: str):
@@ -98,31 +101,35 @@ def _walk_deep(doc: str):
                 yield path, kind, _STYPE.get(type(value).__name__), False
 
 
+def _value_frames(batches: Iterator[pd.DataFrame], key: list[str], json_col: str) -> Iterator[pd.DataFrame]:
+    """The rows of ``walk_paths``, at most ``WALK_ROWS`` at a time."""
+    columns = key + ["path", "kind", "stype", "mixed"]
+    for pdf in batches:
+        out = []
+        keys = pdf[key].itertuples(index=False, name=None)
+        for kv, doc in zip(keys, pdf[json_col]):
+            if doc is None:
+                continue
+            for row in _walk_one(doc):
+                out.append(kv + row)
+                if len(out) == WALK_ROWS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        yield pd.DataFrame(out, columns=columns)
+
+
 def walk_paths(docs: DataFrame, key: list[str], json_col: str) -> DataFrame:
     """Every value below the root of each JSON document, in one pass.
 
     Output: key, path, kind (object, array, string, number, boolean, null),
     stype (RECORD, INTEGER, FLOAT, STRING, BOOLEAN or null) and mixed (an
     array whose non-null elements have different kinds). Array elements carry
-    the array's own path. Documents stream through the Python workers one
-    batch at a time; Spark has no recursive explode of arbitrary depth."""
-    import pandas as pd
-
+    the array's own path. Documents stream through the Python workers, so
+    memory follows the longest document, not the number of values; Spark has
+    no recursive explode of arbitrary depth."""
     key_types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
     schema = ", ".join(f"{k} {key_types[k]}" for k in key) + ", " + VALUE_SCHEMA
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            keys = pdf[key].itertuples(index=False, name=None)
-            for kv, doc in zip(keys, pdf[json_col]):
-                if doc is None:
-                    continue
-                for row in _walk_one(doc):
-                    out.append(kv + row)
-            yield pd.DataFrame(out, columns=key + ["path", "kind", "stype", "mixed"])
-
-    return docs.select(*key, json_col).mapInPandas(run, schema)
+    return docs.select(*key, json_col).mapInPandas(lambda batches: _value_frames(batches, key, json_col), schema)
 
 
 def accepted_payloads(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
@@ -186,16 +193,19 @@ def check_conformance(objects: DataFrame, flat: DataFrame) -> DataFrame:
     )
     key = ["data_object", "ordinal", "experiment", "datatype"]
     vals = walk_paths(lines.filter(is_obj), key, "raw_json")
-    mixed = vals.filter(F.col("mixed")).select(
-        "data_object", "ordinal", F.lit("mixed_array").alias("issue"), F.col("path").alias("field_path")
+    # Declared fields are met in the pass that finds the values, so only violations are shuffled.
+    known = bounded_broadcast(declared.distinct().withColumn("_declared", F.lit(True)))
+    issues = F.array_compact(
+        F.array(
+            F.when(F.col("mixed"), F.lit("mixed_array")), F.when(F.col("_declared").isNull(), F.lit("undeclared_field"))
+        )
     )
-    undeclared = (
-        vals.select(*key, "path")
+    wrong = (
+        vals.join(known, ["experiment", "datatype", "path"], "left")
+        .select("data_object", "ordinal", F.explode(issues).alias("issue"), F.col("path").alias("field_path"))
         .distinct()
-        .join(declared, ["experiment", "datatype", "path"], "left_anti")
-        .select("data_object", "ordinal", F.lit("undeclared_field").alias("issue"), F.col("path").alias("field_path"))
     )
-    return not_obj.unionByName(mixed.distinct()).unionByName(undeclared)
+    return not_obj.unionByName(wrong)
 
 
 def field_fill_rates(objects: DataFrame, flat: DataFrame) -> DataFrame:

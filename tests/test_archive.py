@@ -237,3 +237,14 @@ def test_unpacking_takes_bounded_memory():
     rows = [r for m in made for r in m.to_pylist()]
     assert [r["ordinal"] for r in rows if r["name"] == "1"] == list(range(1, 30_001))
     assert [(r["name"], r["ordinal"], r["line"]) for r in rows[30_000:]] == [("2", 1, b"a"), ("2", 2, b"b")]
+
+
+def test_values_of_a_long_document_come_in_parts():
+    import pandas as pd
+
+    from spoolkeeper.operators import payloads
+
+    docs = pd.DataFrame({"k": [1, 2], "doc": [json.dumps({"a": list(range(35_000))}), '{"a": 1}']})
+    frames = list(payloads._value_frames(iter([docs]), ["k"], "doc"))
+    assert max(map(len, frames)) <= payloads.WALK_ROWS
+    assert sum(map(len, frames)) == 35_002
