@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from spoolkeeper.session import ensure_settings, new_run_dir
 
 BLOCK_BYTES = 1 << 20
-BATCH_BYTES = "4m"
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,8 +37,6 @@ LOWER[65:91] += 32
 def prepare(spark: SparkSession) -> None:
     """Session settings that the operators need; also ships this package to the executors."""
     ensure_settings(spark)
-    # Texts and shingle sets are long, and one may be repeated in many rows: batches are bounded by their size.
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def scratch_table(df: DataFrame, job: str) -> DataFrame:

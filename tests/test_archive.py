@@ -248,3 +248,16 @@ def test_values_of_a_long_document_come_in_parts():
     frames = list(payloads._value_frames(iter([docs]), ["k"], "doc"))
     assert max(map(len, frames)) <= payloads.WALK_ROWS
     assert sum(map(len, frames)) == 35_002
+
+
+def test_python_workers_get_bounded_batches(spark):
+    """Long rows reach Python a few at a time, not ten thousand."""
+    import pyarrow as pa
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([b.nbytes], pa.int64())})
+
+    wide = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
+    got = [r["size"] for r in wide.mapInArrow(sizes, "size long").collect()]
+    assert sum(got) >= 40 << 20 and max(got) < 8 << 20
