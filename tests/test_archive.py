@@ -261,3 +261,15 @@ def test_python_workers_get_bounded_batches(spark):
     wide = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("x"), 1 << 20).alias("text"))
     got = [r["size"] for r in wide.mapInArrow(sizes, "size long").collect()]
     assert sum(got) >= 40 << 20 and max(got) < 8 << 20
+
+
+def test_a_run_parses_payloads_once(spark, tmp_dir, monkeypatch):
+    """Routing and packing share one pass over the files' bytes."""
+    from spoolkeeper.operators import validate as V
+
+    passes, reason = [], V._content_reason
+    monkeypatch.setattr(V, "_content_reason", lambda content: passes.append(1) or reason(content))
+    bundles = I.archive_files(_spool(spark), _feeds(spark), I.RunPaths(tmp_dir))
+    assert bundles.agg(F.sum("n_lines")).first()[0] == 12
+    assert [r["path"] for r in spark.read.parquet(tmp_dir + "/quarantine").collect()] == [f"{D}/bad.json"]
+    assert len(passes) == 1

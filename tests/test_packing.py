@@ -136,3 +136,13 @@ def test_chunked_fold_of_hot_keys_matches_brute_force(spark):
         assert sorted((r["path"], *[r[c] for c in cols]) for r in got) == sorted(
             (r["path"], *[r[c] for c in cols]) for r in whole
         )
+
+
+def test_small_rows_are_packed_by_many_tasks(spark):
+    """Few bytes are no reason to pack every key in one task."""
+    ts = dt.datetime(2026, 3, 5, 12)
+    schema = "node string, experiment string, datatype string, date date, path string, modification_ts timestamp, length long, line_size long, status string, size_max long, age_max_s long"
+    rows = [(f"n{i}", "wifi", "rtt2", ts.date(), "/a", ts, 10, 10, "accepted", 100, 60) for i in range(200)]
+    packed = packing.pack(spark.createDataFrame(rows, schema))
+    tasks = packed.select("node", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 4
