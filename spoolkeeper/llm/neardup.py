@@ -10,6 +10,10 @@ with which it shares most buckets. Pairs are confirmed on full sets. Rounds with
 more centres follow, in which each set meets a few, between sets that are not
 connected yet, until such a round confirms hardly anything.
 
+Most sets share no bucket and are never compared. So the first pass over the
+texts keeps only signatures, and a second one writes the full sets of those that
+do.
+
 Centres join large groups cheaply, but can miss a few linked sets among many
 that only share a passage. So the sets of all buckets that still hold several
 groups are then compared by their rarest shingles: two linked sets must have one
@@ -30,6 +34,7 @@ ROWS, BANDS = 6, 32
 BINS = ROWS * BANDS
 CENTRES = 4
 SLOT_BITS = 21
+MARK_BITS = 25
 BLOCK_ROWS = 500
 _order = np.random.default_rng(11)
 BORROW_RANK = np.argsort(np.argsort(_order.random((BINS, BINS)), axis=1), axis=1).astype(np.int16)
@@ -73,6 +78,11 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def _node(s: np.ndarray) -> int:
+    """The name of a set: equal sets have the same; -1 for an empty one."""
+    return int(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))]))[0] >> np.uint64(1)) if len(s) else -1
+
+
 def _sketch(width: int):
     def run(block: Block) -> dict:
         sets = shingle_sets(block, width)
@@ -80,11 +90,33 @@ def _sketch(width: int):
         keys = band_keys(np.stack([signature(s) for s in some])) if some else np.zeros((0, BANDS), np.int64)
         sizes = np.array([len(s) for s in sets], np.int64)
         offsets = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
-        name = np.array([int(mix(np.array([s.sum(dtype=np.uint64) + np.uint64(len(s))]))[0] >> np.uint64(1)) if len(s) else -1 for s in sets], np.int64)
+        return {"n_shingles": sizes, "node": np.array([_node(s) for s in sets], np.int64), "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))}
+
+    return text_udf(run, "n_shingles long, node long, bands array<long>")
+
+
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """One bit for each possible beginning of a node's name, set where ``nodes`` has one."""
+    slot = F.shiftright("node", 63 - MARK_BITS) + 1
+    found = nodes.groupBy(F.bitmap_bucket_number(slot).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+    out = np.zeros((1 << MARK_BITS) // 8, np.uint8)
+    for k, bits in zip(found["k"].to_pylist(), found["bits"].to_pylist()):
+        out[(k - 1) * len(bits) : k * len(bits)] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def _marked_sets(width: int, marks):
+    """The full sets of marked nodes; null for other texts."""
+
+    def run(block: Block) -> dict:
+        sets, table = shingle_sets(block, width), marks.value
+        names = np.array([_node(s) for s in sets], np.int64)
+        slot = np.maximum(names, 0) >> (63 - MARK_BITS)
+        wanted = (names >= 0) & (table[slot >> 3] >> (slot & 7) & 1 > 0)
         # The upper halves are the set for the exact comparison: 32 bits tell the shingles of two texts apart.
-        return {"n_shingles": sizes, "node": name, "bands": pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), "shingles": pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() for s in sets], pa.binary())}
+        return {"node": names, "shingles": pa.array([(s >> np.uint64(32)).astype("<u4").tobytes() if w else None for s, w in zip(sets, wanted)], pa.binary())}
 
-    return text_udf(run, "n_shingles long, node long, bands array<long>, shingles binary")
+    return text_udf(run, "node long, shingles binary")
 
 
 def _alike(percent: int):
@@ -108,21 +140,13 @@ def _merge(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return rows.join(merge, F.col(column) == F.col("_old"), "left").withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
 
 
-def _confirm(pairs: DataFrame, sketched: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Links between the groups ``ca`` and ``cb`` of those pairs ``a``, ``b`` whose full sets are alike."""
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    sets = _sets_of(sketched, rows, wanted)
-    full = pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
-    return scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the groups ``ca`` and ``cb`` of those pairs ``a``, ``b`` whose full sets are alike.
 
-
-def _sets_of(sketched: DataFrame, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The shingles of each node, read from the one row in ``rows`` that stands for it.
-
-    That row is looked up first. Spark makes a Bloom filter of the wanted rows and drops most other sets in the scan;
-    it does so only for a side with a filter of its own."""
-    wanted = scratch_table(nodes.join(rows, "node"), "wanted-rows").filter("row >= 0")
-    return scratch_table(sketched.select("row", "shingles").join(wanted, "row").select("node", "shingles"), "sets")
+    Spark makes Bloom filters of the pairs and drops most other sets in the scan; it does so only for a side with a
+    filter of its own."""
+    full = pairs.filter("ca != cb").join(sets.withColumnsRenamed({"node": "a", "shingles": "x"}), "a").join(sets.withColumnsRenamed({"node": "b", "shingles": "y"}), "b")
+    return scratch_table(full.filter(_alike(percent)("x", "y")).select(F.col("ca").alias("a"), F.col("cb").alias("b")).distinct(), "links")
 
 
 def _slot_counts(sets: DataFrame) -> np.ndarray:
@@ -160,7 +184,7 @@ def _rarest(counts, percent: int):
     return F.arrow_udf(run, "array<int>")
 
 
-def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+def _pairs_by_rarest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """All pairs of sets from different groups that can be alike, among the buckets that hold several groups.
 
     In any fixed order of the shingles, the first one that two sets share
@@ -168,12 +192,11 @@ def _pairs_by_rarest(members: DataFrame, sketched: DataFrame, rows: DataFrame, p
     come last and pair nothing. The smaller set of a pair has to have that
     shingle even earlier than the larger one.
     """
-    spark = sketched.sparkSession
     mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo < hi").select("bucket")
     nodes = scratch_table(members.join(mixed, "bucket").select("node", "n", "component").distinct(), "open-sets")
-    sets = _sets_of(sketched, rows, nodes.select("node"))
-    counts = spark.sparkContext.broadcast(_slot_counts(sets))
-    rare = sets.select("node", _rarest(counts, percent)("shingles").alias("s")).join(nodes, "node").select("node", "n", "component", F.posexplode("s").alias("at", "shingle"))
+    sets = scratch_table(sets.join(nodes.filter("n > 0"), "node"), "sets")
+    counts = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
+    rare = sets.select("node", "n", "component", _rarest(counts, percent)("shingles").alias("s")).select("node", "n", "component", F.posexplode("s").alias("at", "shingle"))
     rare = scratch_table(rare, "rarest")
 
     # The largest group of each shingle is kept apart, so that its sets are never compared with each other.
@@ -208,17 +231,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
     then they are kept. A set that shares no bucket with others is not compared; a pair just at the limit shares no bucket with a
     probability of about 0.0001.
     """
-    prepare(docs.sparkSession)
-    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1m")
-    sketched = docs.select(F.col(key).alias("id"), _sketch(width)(text_of(text)).alias("s")).select("id", "s.*")
-    sketched = scratch_table(sketched.withColumn("row", F.monotonically_increasing_id()), "shingles")
-    rows = scratch_table(sketched.filter("n_shingles > 0").groupBy("node").agg(F.min("row").alias("row")), "rows")
-    one = sketched.select("row", F.col("n_shingles").alias("n"), "bands").join(rows, "row")
+    spark = docs.sparkSession
+    prepare(spark)
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1m")
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold", "1g")
+    sketched = scratch_table(docs.select(F.col(key).alias("id"), _sketch(width)(text_of(text)).alias("s")).select("id", "s.*"), "sketches")
+    one = sketched.filter("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), "bands").dropDuplicates(["node"])
     members = scratch_table(one.select("node", "n", F.explode("bands").alias("bucket")), "buckets")
     # A short hash is enough to leave out buckets with a single set: few of these slip through.
-    shared = members.groupBy(F.hash("bucket").alias("h")).agg(F.count(F.lit(1)).alias("c")).filter("c > 1").select("h")
+    shared = members.groupBy(F.hash("bucket").alias("h")).agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
+    shared = scratch_table(shared, "shared").filter("c > 1").select("h")
     members = members.join(shared, F.hash("bucket") == F.col("h"), "left_semi")
-    members = scratch_table(members, "shared-buckets").withColumn("component", F.col("node"))
+    members = scratch_table(members, "shared-buckets")
+    marks = spark.sparkContext.broadcast(_marks(members.select("node")))
+    sets = docs.select(_marked_sets(width, marks)(text_of(text)).alias("s")).select("s.*").filter("shingles is not null")
+    sets = scratch_table(sets.dropDuplicates(["node"]), "sets")
+    members = members.withColumn("component", F.col("node"))
 
     tried, merges, turn = None, [], 0
     while True:
@@ -240,7 +268,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
         if pairs.isEmpty():
             break
         tried = pairs.select("a", "b") if tried is None else tried.union(pairs.select("a", "b"))
-        found = _confirm(pairs, sketched, rows, percent)
+        found = _confirm(pairs, sets, percent)
         turn += 1
         links = found.count()
         if links:
@@ -249,9 +277,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", wi
             members = scratch_table(_merge(members, "component", merges[-1]), "shared-buckets")
         if turn > 1 and 100 * links <= pairs.count():
             break
-    pairs = _pairs_by_rarest(members, sketched, rows, percent)
+    pairs = _pairs_by_rarest(members, sets, percent)
     pairs = scratch_table(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-    found = _confirm(pairs, sketched, rows, percent)
+    found = _confirm(pairs, sets, percent)
     if not found.isEmpty():
         merges.append(scratch_table(connected_components(found), "merges"))
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,6 +84,18 @@ def test_near_copies_are_found_behind_a_common_passage(spark):
     assert got == {4: 0, 5: 1, 6: 2, 7: 3}
 
 
+def test_only_sets_that_may_have_near_copies_are_stored(spark):
+    # Made-up words that no other text has, except that the last text is a near copy of the first.
+    text = F.expr("array_join(transform(sequence(1, 2000), k -> hex(xxhash64(k, id % 200))), ' ')")
+    docs = spark.range(201).select(F.col("id").alias("doc_id"), F.concat_ws(" ", text, F.hex("id")).alias("text"))
+    root = Path(spark.conf.get("spoolkeeper.work.root"))
+    before = set(root.rglob("*.parquet"))
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(docs).filter("not kept").collect()}
+    assert got == {200: 0}
+    # A full set takes 8,000 bytes.
+    assert sum(f.stat().st_size for f in set(root.rglob("*.parquet")) - before) < 200 * 4_000
+
+
 @pytest.mark.parametrize("memory", [{}, {"word_bytes": 0, "chunk_bytes": 4_000}])
 def test_encoding_agrees_with_the_library(docs, texts, none, memory):
     from tokenizers import Tokenizer
