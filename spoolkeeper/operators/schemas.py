@@ -244,7 +244,7 @@ def compose_table_schemas(
     if fields is None:
         docs = loaded.join(valid, PAIR, "left_semi").select(*PAIR, F.col("local_doc").alias("doc"))
         fields = flatten_documents(docs, PAIR)
-    assembled = _assemble(fields.join(valid, PAIR, "left_semi"), PAIR)
+    assembled = _assemble(materialize(fields.join(valid, PAIR, "left_semi")), PAIR)
     j = valid.join(assembled, PAIR, "left")
     raw = F.concat(
         F.lit('{"name":"raw","type":"RECORD","mode":"NULLABLE","fields":'),
@@ -280,7 +280,8 @@ class SchemaState:
 
     def __init__(self, datatype_schemas: DataFrame, published_schemas: DataFrame, bucket: str = DEFAULT_BUCKET, root: str = DEFAULT_ROOT):
         self.root = root
-        self.loaded = load_schemas(datatype_schemas, published_schemas, bucket, root)
+        # Each of these few rows is read many times below: written out, they keep later plans short.
+        self.loaded = materialize(load_schemas(datatype_schemas, published_schemas, bucket, root))
         local = self.loaded.select(*PAIR, F.lit("local").alias("side"), F.col("local_doc").alias("doc"))
         pub = self.loaded.filter(F.col("published_found")).select(
             *PAIR, F.lit("published").alias("side"), F.col("published_doc").alias("doc")
@@ -288,7 +289,7 @@ class SchemaState:
         docs = local.unionByName(pub).filter(_doc_error(F.col("doc")).isNull())
         walked = flatten_documents(docs, PAIR + ["side"])
         local_fields = walked.filter(F.col("side") == "local").drop("side")
-        self.validated = validate_schemas(self.loaded, local_fields)
+        self.validated = materialize(validate_schemas(self.loaded, local_fields))
         self._local_fields = local_fields
         self._composed = None
         valid = self.validated.filter("valid").select(*PAIR)
@@ -323,7 +324,7 @@ class SchemaState:
         # A published side counts only when it is a non-empty array of valid definitions.
         self.published_ok = bad_pub.filter((F.col("_bad") == 0) & (F.col("_n") > 0)).select(*PAIR)
         pub_flat = pub_fields.join(self.published_ok, PAIR, "left_semi")
-        self.flat = local_flat.select(*FLAT_COLUMNS).unionByName(pub_flat.select(*FLAT_COLUMNS))
+        self.flat = materialize(local_flat.select(*FLAT_COLUMNS).unionByName(pub_flat.select(*FLAT_COLUMNS)))
 
     @property
     def composed(self) -> DataFrame:

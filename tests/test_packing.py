@@ -146,3 +146,13 @@ def test_small_rows_are_packed_by_many_tasks(spark):
     packed = packing.pack(spark.createDataFrame(rows, schema))
     tasks = packed.select("node", F.spark_partition_id().alias("task")).collect()
     assert len(tasks) == 200 and len({r["task"] for r in tasks}) > 4
+
+
+def test_small_keys_are_packed_in_many_tasks(spark):
+    files = _fold_rows(spark, [("a", 0, 300, 500), ("b", 1, 500, 700)], 1000, 60)
+    files = files.drop("datatype").crossJoin(spark.range(50).select(F.concat(F.lit("rtt"), "id").alias("datatype")))
+    floors = files.select(*packing.KEY, F.col("modification_ts").alias("floor_ts")).filter("path = 'b' and datatype < 'rtt3'")
+    got = packing.pack(files, floors=floors).withColumn("task", F.spark_partition_id()).collect()
+    assert len(got) == 100 and len({r["task"] for r in got}) > 1
+    late = {r["datatype"] for r in got if r["bundle_ts"] > r["modification_ts"] and r["path"] == "b"}
+    assert late == {f"rtt{i}" for i in range(50) if f"rtt{i}" < "rtt3"}
