@@ -273,3 +273,12 @@ def test_a_run_parses_payloads_once(spark, tmp_dir, monkeypatch):
     assert bundles.agg(F.sum("n_lines")).first()[0] == 12
     assert [r["path"] for r in spark.read.parquet(tmp_dir + "/quarantine").collect()] == [f"{D}/bad.json"]
     assert len(passes) == 1
+
+
+def test_resume_unpacks_the_archive_before_it_reads_the_listing(spark, tmp_dir, monkeypatch, capsys):
+    left = []
+    monkeypatch.setattr(I, "ingest_spool_batch", lambda files, *rest, **more: left.append(files))
+    archive = _objects_df(spark, {"autoload/v1/wifi/index1/2026/03/05/a-index1.jsonl.gz": [_entry("/f1.json", 1)]})
+    I.resume_ingest(_spool(spark), _feeds(spark), *_schemas(spark), archive, tmp_dir)
+    left[0].explain()
+    assert "MapInArrow" not in capsys.readouterr().out and left[0].count() == _spool(spark).count()
