@@ -14,11 +14,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spoolkeeper.functions import jsontext
-from spoolkeeper.operators.common import bounded_broadcast
+from spoolkeeper.operators.common import bounded_broadcast, materialize
 from spoolkeeper.operators.validate import checked_files
 from spoolkeeper.sources.archive import object_parts, read_data_bundles
 
@@ -132,6 +133,59 @@ def walk_paths(docs: DataFrame, key: list[str], json_col: str) -> DataFrame:
     return docs.select(*key, json_col).mapInPandas(lambda batches: _value_frames(batches, key, json_col), schema)
 
 
+def _path_counts(batches: Iterator[pa.RecordBatch], key: list[str], json_col: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``count_paths``, about ``WALK_ROWS`` at a time."""
+    names = [*key, "path", "types", "repeated", "n_filled", "n_docs"]
+    counts: dict[tuple, list] = {}
+
+    def counted() -> pa.RecordBatch:
+        rows = [(*group, sorted(types), *rest) for group, (types, *rest) in counts.items()]
+        types = [*key_types, pa.string(), pa.list_(pa.string()), pa.bool_(), pa.int64(), pa.int64()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    for batch in batches:
+        key_types = [batch.schema.field(c).type for c in key]
+        for *group, doc in zip(*(batch.column(c) for c in (*key, json_col))):
+            group, doc = tuple(v.as_py() for v in group), doc.as_py()
+            if doc is None:
+                continue
+            filled = {None: False}  # Of each path in this document, whether it holds a value.
+            for path, kind, stype in {value[:3] for value in _walk_one(doc)}:
+                count = counts.setdefault((*group, path), [set(), False, 0, 0])
+                count[0] |= {stype} - {None}
+                count[1] |= kind == "array"
+                filled[path] = filled.get(path, False) or kind not in ("null", "array")
+            for path, has_value in filled.items():
+                count = counts.setdefault((*group, path), [set(), False, 0, 0])
+                count[2] += has_value
+                count[3] += 1
+            if len(counts) >= WALK_ROWS:
+                yield counted()
+                counts.clear()
+    if counts:
+        yield counted()
+
+
+def count_paths(docs: DataFrame, key: list[str], json_col: str) -> DataFrame:
+    """In how many JSON documents each path occurs, per ``key``.
+
+    Output: key, path, types (scalar types and RECORD seen there), repeated
+    (some value is an array), n_filled (documents with a value other than null
+    there, under arrays in any element) and n_docs. A row with a null path counts the
+    documents themselves. Each task counts what it reads, so neither its memory
+    nor the shuffle follows the number of documents."""
+    key_types = {f.name: f.dataType.simpleString() for f in docs.schema.fields}
+    schema = ", ".join(f"{k} {key_types[k]}" for k in key)
+    schema += ", path string, types array<string>, repeated boolean, n_filled long, n_docs long"
+    parts = docs.select(*key, json_col).mapInArrow(lambda batches: _path_counts(batches, key, json_col), schema)
+    return parts.groupBy(*key, "path").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("types")))).alias("types"),
+        F.max("repeated").alias("repeated"),
+        F.sum("n_filled").alias("n_filled"),
+        F.sum("n_docs").alias("n_docs"),
+    )
+
+
 def accepted_payloads(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Accepted files with their payload text, one row per (node, path)."""
     c = checked_files(spool_files, feeds, with_payload=True)
@@ -212,16 +266,10 @@ def field_fill_rates(objects: DataFrame, flat: DataFrame) -> DataFrame:
     """Share of archived object rows carrying a value for each declared field."""
     declared = _declared(flat)
     lines = _archived_raw(objects).filter(jsontext.is_object_text(F.col("raw_json")))
-    totals = lines.groupBy("experiment", "datatype").agg(F.count("*").alias("n_lines"))
-    key = ["data_object", "ordinal", "experiment", "datatype"]
-    vals = walk_paths(lines, key, "raw_json")
-    present = (
-        vals.filter(~F.col("kind").isin("null", "array"))
-        .select(*key, "path")
-        .distinct()
-        .groupBy("experiment", "datatype", "path")
-        .agg(F.count("*").alias("n_present"))
-    )
+    # Written out, so that lines and values are counted in one pass over the archive.
+    counts = materialize(count_paths(lines, ["experiment", "datatype"], "raw_json"))
+    totals = counts.filter(F.col("path").isNull()).select("experiment", "datatype", F.col("n_docs").alias("n_lines"))
+    present = counts.select("experiment", "datatype", "path", F.col("n_filled").alias("n_present"))
     j = declared.distinct().join(totals, ["experiment", "datatype"]).join(
         present, ["experiment", "datatype", "path"], "left"
     )

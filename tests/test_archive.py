@@ -275,6 +275,25 @@ def test_a_run_parses_payloads_once(spark, tmp_dir, monkeypatch):
     assert len(passes) == 1
 
 
+def test_paths_are_counted_per_task_not_per_document():
+    import pyarrow as pa
+
+    from spoolkeeper.operators import payloads
+
+    doc = '{"a": [1, null, 2.5, "x"], "b": {"c": null}, "d": []}'
+    batch = pa.RecordBatch.from_pydict({"k": ["x"] * 20_000 + ["y"], "doc": [doc] * 20_000 + ["{}"]})
+    made = list(payloads._path_counts(iter([batch, batch]), ["k"], "doc"))
+    got = {(r["k"], r["path"]): (r["types"], r["repeated"], r["n_filled"], r["n_docs"]) for m in made for r in m.to_pylist()}
+    assert sum(m.num_rows for m in made) == len(got) and got == {
+        ("x", None): ([], False, 0, 40_000),
+        ("x", "a"): (["FLOAT", "INTEGER", "STRING"], True, 40_000, 40_000),
+        ("x", "b"): (["RECORD"], False, 40_000, 40_000),
+        ("x", "b.c"): ([], False, 0, 40_000),
+        ("x", "d"): ([], True, 0, 40_000),
+        ("y", None): ([], False, 0, 2),
+    }
+
+
 def test_resume_unpacks_the_archive_before_it_reads_the_listing(spark, tmp_dir, monkeypatch, capsys):
     left = []
     monkeypatch.setattr(I, "ingest_spool_batch", lambda files, *rest, **more: left.append(files))
