@@ -199,14 +199,7 @@ def accepted_payloads(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
 def infer_schemas(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Field paths, types and repetition seen in accepted object payloads per datatype."""
     docs = accepted_payloads(spool_files, feeds).filter(jsontext.is_object_text(F.col("payload")))
-    key = ["experiment", "datatype", "node", "file"]
-    vals = walk_paths(docs.withColumnRenamed("path", "file"), key, "payload")
-    typed = vals.withColumn("t", F.col("stype"))
-    g = typed.groupBy("experiment", "datatype", F.col("path").alias("field_path")).agg(
-        F.array_sort(F.collect_set("t")).alias("types"),
-        F.max((F.col("kind") == "array").cast("int")).alias("_rep"),
-        F.count_distinct("node", "file").alias("n_docs"),
-    )
+    g = count_paths(docs, ["experiment", "datatype"], "payload").filter(F.col("path").isNotNull())
     types = F.col("types")
     type_name = (
         F.when(F.size(types) == 0, F.lit("STRING"))
@@ -217,10 +210,10 @@ def infer_schemas(spool_files: DataFrame, feeds: DataFrame) -> DataFrame:
     return g.select(
         "experiment",
         "datatype",
-        "field_path",
+        F.col("path").alias("field_path"),
         type_name.alias("type"),
-        F.when(F.col("_rep") == 1, F.lit("REPEATED")).otherwise(F.lit("NULLABLE")).alias("mode"),
-        F.col("n_docs").cast("bigint"),
+        F.when(F.col("repeated"), F.lit("REPEATED")).otherwise(F.lit("NULLABLE")).alias("mode"),
+        "n_docs",
     )
 
 
